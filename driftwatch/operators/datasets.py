@@ -2,8 +2,9 @@
 
 ``ProfileData`` wires the operators together lazily: every attribute is a
 DataFrame built on first use, so a query touches only what it needs and
-queries built from one instance share the same plans (and, when the caller
-persists them, the same cached results).  All work stays in Spark; the only
+queries built from one instance share the same plans.  The line summary and
+the small training sets are persisted because several branches of one plan
+read them.  All work stays in Spark; the only
 values brought to the driver are distinct feature names for the optional
 wide matrix.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,10 @@ class ProfileData:
     @cached_property
     def summary(self) -> DataFrame:
         roles = (SENSOR_ROLE, AUX_ROLE) if self.profile.auxiliary_rows else (SENSOR_ROLE,)
-        return daily_summary(parsed_lines(self.catalog, self.tables.lines, roles=roles), self.profile)
+        summary = daily_summary(parsed_lines(self.catalog, self.tables.lines, roles=roles), self.profile)
+        # Audits, day lists and features all read this aggregate; keep one copy (spilling
+        # to disk as needed, recomputed from lineage if an executor is lost).
+        return summary.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -94,7 +99,7 @@ class ProfileData:
             )
         )
         if not self.profile.auxiliary_rows:
-            return survey_rows
+            return survey_rows.persist(StorageLevel.MEMORY_AND_DISK)
         ok_aux = self.aux_status.where(F.col("status") == audit_ops.OK).select("campaign")
         aux_paths = self.catalog.where(F.col("role") == AUX_ROLE).select("campaign", "path")
         refs = reference_labels(self.tables.reference).join(ok_aux, "campaign", "left_semi").join(aux_paths, "campaign")
@@ -106,7 +111,7 @@ class ProfileData:
             F.concat_ws("|", F.col("path"), F.col("date").cast("string"), F.col("true_snow_depth_cm").cast("string"),
                         copy.cast("string")).alias("row_key"),
         )
-        return survey_rows.unionByName(aux_rows)
+        return survey_rows.unionByName(aux_rows).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def scoring_rows(self) -> DataFrame:
@@ -130,7 +135,7 @@ class ProfileData:
     @cached_property
     def training_features(self) -> DataFrame:
         """(campaign, row_key, feature, value): every feature of every training row, values may be null."""
-        return self._with_features(self.training_rows, "row_key")
+        return self._with_features(self.training_rows, "row_key").persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def scoring_features(self) -> DataFrame:
