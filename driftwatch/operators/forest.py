@@ -63,6 +63,7 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, max_depth: int
     x_sorted = np.take_along_axis(X, order, axis=0).T  # (F, n)
     y_sorted = y[order].T  # (F, n)
     trees = np.arange(n_trees)
+    w_by_value = np.transpose(W[:, order], (2, 0, 1))  # (F, T, n), bootstrap weights in value order
 
     for depth in range(max_depth + 1):
         start, size = 2**depth - 1, 2**depth
@@ -90,8 +91,11 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, max_depth: int
         # Per feature, samples in (node, value) order for every tree.
         loc_f = np.transpose(loc[:, order], (2, 0, 1))  # (F, T, n), value order within each feature
         perm = np.argsort(loc_f.astype(np.int16 if size < 32000 else np.int32), axis=-1, kind="stable")
+        # Inactive samples sort last; keep only as many positions as the busiest tree needs.
+        width = int(active.sum(axis=1).max())
+        perm = perm[..., :width]
         loc_s = np.take_along_axis(loc_f, perm, -1)
-        w_s = np.take_along_axis(np.transpose(W[:, order], (2, 0, 1)), perm, -1)
+        w_s = np.take_along_axis(w_by_value, perm, -1)
         x_s = np.take_along_axis(np.broadcast_to(x_sorted[:, None, :], loc_f.shape), perm, -1)
         wy_s = w_s * np.take_along_axis(np.broadcast_to(y_sorted[:, None, :], loc_f.shape), perm, -1)
 
