@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 # Runtime SQL settings the jobs rely on.  They are applied only when the
 # session does not already define them, so cluster settings always win.
 DEFAULT_SQL_CONF = {
@@ -17,13 +23,32 @@ DEFAULT_SQL_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``DEFAULT_SQL_CONF`` entries that the session leaves unset."""
+    """Apply ``DEFAULT_SQL_CONF`` entries that the session leaves unset.
+
+    In local mode the package is also shipped to the Python workers, whose
+    import path need not include this checkout; on a cluster the code is
+    shipped by the submitting tool.
+    """
     for key, value in DEFAULT_SQL_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    _ship_package_to_local_workers(spark)
     return spark
 
 
+def _ship_package_to_local_workers(spark: SparkSession) -> None:
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="driftwatch-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "driftwatch"), "zip", root_dir=os.path.dirname(package_dir), base_dir="driftwatch"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def local_session(app: str = "driftwatch", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
     spark = (
