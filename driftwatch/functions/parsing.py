@@ -83,26 +83,20 @@ def reading_time(text: Column) -> dict[str, Column]:
     time, any zone suffix dropped) and ``utc`` (the instant as UTC wall time;
     text without a suffix is UTC).
     """
+    # Both forms have fixed field widths once matched, so fields are cut by position.
     iso = text.rlike(ISO_TIME_PATTERN)
     us = text.rlike(US_TIME_PATTERN)
-
-    def iso_part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_TIME_PATTERN, i)
-
-    def us_part(i: int) -> Column:
-        return F.regexp_extract(text, US_TIME_PATTERN, i)
-
-    clock_text = F.when(iso, F.concat(iso_part(1), F.lit(" "), iso_part(2))).when(
+    clock_text = F.when(iso, F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))).when(
         us,
-        F.concat(us_part(3), F.lit("-"), us_part(1), F.lit("-"), us_part(2), F.lit(" "),
-                 us_part(4), F.lit(":"), us_part(5), F.lit(":00")),
+        F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-"), F.substring(text, 4, 2),
+                 F.lit(" "), F.substring(text, 12, 5), F.lit(":00")),
     )
     clock = clock_text.try_cast("timestamp_ntz")
-    zone = iso_part(3)
+    sign = F.substring(text, 20, 1)
     offset_minutes = F.when(
-        iso & zone.rlike("^[+-]"),
-        F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
+        iso & sign.isin("+", "-"),
+        F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(text, 21, 2).cast("int") * 60 + F.substring(text, 24, 2).cast("int")),
     ).otherwise(F.lit(0))
     utc = F.timestamp_add("MINUTE", -offset_minutes, clock)
     status = (
