@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm.exact_dedup import exact_duplicates
+from driftwatch.llm.mixing import cyclic_weights, mix_sources
 from driftwatch.llm.simhash import simhash_groups
 from driftwatch.sources.tables import read_table
 
@@ -22,3 +23,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     # A text with fingerprint f is written as 16 hexadecimal digits, leading zeros included.
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix takes from each document when its sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, folder, "documents")
+    return mix_sources(docs, cyclic_weights(docs, (5, 2, 1))).select("doc_id", "size", "source_size", "target", "taken")
