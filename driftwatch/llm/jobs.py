@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from driftwatch.llm.exact_dedup import exact_duplicates
 from driftwatch.llm.mixing import cyclic_weights, mix_sources
+from driftwatch.llm.quality_classifier import held_out, score_quality, train_quality_model
+from driftwatch.llm.quality_rules import judge_quality
 from driftwatch.llm.simhash import simhash_groups
 from driftwatch.sources.tables import read_table
 
@@ -29,3 +31,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix takes from each document when its sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, folder, "documents")
     return mix_sources(docs, cyclic_weights(docs, (5, 2, 1))).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every text, learned from two thirds of the labelled documents."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    left_out = held_out(F.col("doc_id"), folds=3, fold=1)
+    scores = score_quality(docs, train_quality_model(docs, labels.where(~left_out)))
+    good = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", left_out.alias("held_out"), "score", good.alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents stay under quality limits that follow their language and source."""
+    verdicts = judge_quality(read_table(spark, folder, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "lang", "source", "too_high")

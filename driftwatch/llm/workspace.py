@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,23 @@ _BATCH_CONF = {
 }
 
 
+def word_blocks(data: bytes, size: int = 1 << 18) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text, at most ``size`` at a time, so that a huge text needs no huge list."""
+    while data:
+        words = data.split(None, size)
+        data = words.pop() if len(words) > size else b""
+        if words:
+            yield words
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """The session with small batches for Python, unless it sets their size itself."""
+    for key, value in _BATCH_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return configure(spark)
+
+
 class Workspace:
     """A new folder for one job's working tables in the cluster's shared storage.
 
@@ -32,10 +50,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession):
-        self.spark = configure(spark)
-        for key, value in _BATCH_CONF.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
+        self.spark = prepared(spark)
         base = checkpoint_dir(spark)
         if base is None:
             if not spark.sparkContext.master.startswith("local"):
