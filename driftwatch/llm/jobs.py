@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.llm.chat_format import format_conversations, read_conversations
 from driftwatch.llm.exact_dedup import exact_duplicates
 from driftwatch.llm.mixing import cyclic_weights, mix_sources
 from driftwatch.llm.quality_classifier import held_out, score_quality, train_quality_model
 from driftwatch.llm.quality_rules import judge_quality
+from driftwatch.llm.sentencepiece_scan import decode_ids, encode_texts
 from driftwatch.llm.simhash import simhash_groups
+from driftwatch.llm.token_store import read_tokens, write_tokens
+from driftwatch.llm.warc import read_archives, write_archives
+from driftwatch.llm.workspace import text_key
 from driftwatch.sources.tables import read_table
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     members = exact_duplicates(read_table(spark, folder, "documents"))
@@ -47,3 +58,40 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = judge_quality(read_table(spark, folder, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "lang", "source", "too_high")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back from them."""
+    pages = read_table(spark, folder, "pages")
+    records = read_archives(write_archives(pages), payload=False)
+    kind = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("page").try_cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").try_cast(kind).alias("refers_to"), "valid", "url",
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as training windows and summarise what is read back from them."""
+    return read_conversations(format_conversations(conversations, _tokenizer("byte_bpe_50k.json")))
+
+
+def token_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids and look each one up again through the index."""
+    docs = read_table(spark, folder, "documents")
+    store = write_tokens(docs, _tokenizer("word_bpe_49k.json"), end_id=2)
+    return read_tokens(store, docs.select("doc_id").distinct(), ids=False).drop("ids")
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document and whether decoding them gives the text back."""
+    return encoded_documents(read_table(spark, folder, "documents"))
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_ids``, ``ids`` and ``round_trip``, whether decoding the ids gives the text."""
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = decode_ids(encode_texts(docs, model), model)
+    # An empty and a missing text both decode to an empty one.
+    same = text_key(F.col("decoded")) == F.coalesce(F.nullif("row_key", text_key(F.lit(None).cast("string"))), text_key(F.lit("")))
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
