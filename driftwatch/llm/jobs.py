@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftwatch.llm.chat_format import format_conversations, read_conversations
 from driftwatch.llm.exact_dedup import exact_duplicates
 from driftwatch.llm.mixing import cyclic_weights, mix_sources
+from driftwatch.llm.pitman_yor import score_documents
 from driftwatch.llm.quality_classifier import held_out, score_quality, train_quality_model
 from driftwatch.llm.quality_rules import judge_quality
 from driftwatch.llm.sentencepiece_scan import decode_ids, encode_texts
@@ -95,3 +96,11 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
     # An empty and a missing text both decode to an empty one.
     same = text_key(F.col("decoded")) == F.coalesce(F.nullif("row_key", text_key(F.lit(None).cast("string"))), text_key(F.lit("")))
     return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every text under a language model learned from six sevenths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    left_out = held_out(F.col("doc_id"), folds=7, fold=2)
+    scores = score_documents(docs, docs.where(~left_out))
+    return scores.select("doc_id", left_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
