@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import io
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from driftwatch.llm.workspace import Workspace, word_blocks
 
 # Keys in one part of the index, which one task builds or reads at a time.
 PART_KEYS = 1 << 20
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 1 << 20
 _READ_BYTES = 8 << 20
 
 
@@ -50,9 +51,13 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer, self._type, self._known = Tokenizer.from_str(content), id_type, {}
+        self._lowers = '"Lowercase"' in json.dumps(json.loads(content)["normalizer"])
 
     def encode(self, data: bytes) -> bytes:
         """The packed ids of a UTF-8 text."""
+        # Special tokens are spelled in lower case, so a text that may hold one stays as it is.
+        if self._lowers and b"<|" not in data:
+            data = data.lower()
         return b"".join(self._block(words) for words in word_blocks(data))
 
     def _block(self, words: list[bytes]) -> bytes:
