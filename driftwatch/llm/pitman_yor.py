@@ -181,6 +181,7 @@ def _totals(pairs: DataFrame, discount: float, strength: float, known: Totals |
     """One sweep over all buckets; without ``known`` totals every dish has a single table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(4 + 2 * CONTEXTS)
         for batch in batches:
             for row in batch.to_pylist():
                 bucket = _Bucket(row, known)
@@ -190,7 +191,8 @@ def _totals(pairs: DataFrame, discount: float, strength: float, known: Totals |
                         bucket.sweep(rng)
                 customers, tables = (np.bincount(bucket.contexts, w, CONTEXTS) for w in (bucket.counts, bucket.tables))
                 shared = [bucket.counts.sum(), len(bucket.starts), bucket.tables.sum(), bucket.parent_tables.sum()]
-                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([shared, customers, tables])])], ["sums"])
+                sums += np.concatenate([shared, customers, tables])
+        yield pa.RecordBatch.from_arrays([pa.array([sums])], ["sums"])
 
     sums = pairs.mapInArrow(run, "sums array<double>").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
     found = np.zeros(4 + 2 * CONTEXTS)
