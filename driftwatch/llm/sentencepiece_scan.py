@@ -28,7 +28,7 @@ from driftwatch.llm.workspace import Workspace, text_key
 
 CHUNK_CHARS = 1 << 16
 SPACE_MARK = "▁"
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 1 << 20
 # A word with the marks before it; no piece continues from a word into a mark.
 _SEGMENT = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 
@@ -53,6 +53,11 @@ class Pieces:
         if proto.trainer_spec.model_type != 2 or any(SPACE_MARK in n.lstrip(SPACE_MARK) for n in names):
             raise ValueError("the model must be a BPE model whose pieces do not reach across words")
         self.longest = max(map(len, names))
+        # What each id stands for; pieces of type 6 are single bytes, those of types 2 and 3 stand for nothing.
+        self.spelled = [
+            bytes([int(p.piece[3:-1], 16)]) if p.type == 6 else b"" if p.type in (2, 3) else p.piece.replace(SPACE_MARK, " ").encode()
+            for p in proto.pieces
+        ]
         self._names, self._packed, self._joins, self._whole = set(names), {}, {}, {}
 
     def ids(self, text: str) -> list[int]:
@@ -264,10 +269,14 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _pieces(model).processor
+        spell = _pieces(model).spelled.__getitem__
         for batch in batches:
-            ids = batch.column(batch.schema.get_field_index("ids")).to_pylist()
-            texts = pa.array([processor.decode(one) if one else "" for one in ids], pa.string())
+            texts = []
+            for ids in batch.column(batch.schema.get_field_index("ids")):
+                text = b"".join(map(spell, ids.values.to_numpy().tolist())) if ids.is_valid else b""
+                # Encoding puts a space before every text.
+                texts.append(text.removeprefix(b" ").decode("utf-8", "replace"))
+            texts = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit("")).schema)
