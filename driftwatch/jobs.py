@@ -269,7 +269,8 @@ def forest_loo(data: ProfileData, params: ForestParams = ForestParams()) -> Data
 
 def daily_predictions(data: ProfileData, params: ForestParams = ForestParams()) -> DataFrame:
     keys = data.scoring_rows.withColumn("row_key", F.concat_ws("|", "path", F.col("date").cast("string")))
-    scored = val.fit_and_score(data.training_rows, data.training_features, data.scoring_features, keys, params)
+    models = val.fit_models(data.training_rows, data.training_features, params)
+    scored = val.score_days(models, data.scoring_features, keys)
     p = F.col("prediction")
     return keys.join(scored, ["campaign", "row_key"]).select(
         "campaign", "site_id", "date", "source_file", F.when(p < 0, F.lit(0.0)).otherwise(p).alias("predicted_snow_depth_cm")

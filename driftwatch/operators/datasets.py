@@ -35,6 +35,16 @@ class ProfileData:
     def __init__(self, tables: SensorTables, profile: Profile = EXTENDED):
         self.tables = tables
         self.profile = profile
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return self._kept[-1]
+
+    def release(self) -> None:
+        """Free what the session keeps of these DataFrames; needed when many batches share a session."""
+        while self._kept:
+            self._kept.pop().unpersist()
 
     # -- inputs -------------------------------------------------------------
     @cached_property
@@ -47,7 +57,7 @@ class ProfileData:
         summary = daily_summary(parsed_lines(self.catalog, self.tables.lines, roles=roles), self.profile)
         # Audits, day lists and features all read this aggregate; keep one copy (spilling
         # to disk as needed, recomputed from lineage if an executor is lost).
-        return summary.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(summary)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -99,7 +109,7 @@ class ProfileData:
             )
         )
         if not self.profile.auxiliary_rows:
-            return survey_rows.persist(StorageLevel.MEMORY_AND_DISK)
+            return self._keep(survey_rows)
         ok_aux = self.aux_status.where(F.col("status") == audit_ops.OK).select("campaign")
         aux_paths = self.catalog.where(F.col("role") == AUX_ROLE).select("campaign", "path")
         refs = reference_labels(self.tables.reference).join(ok_aux, "campaign", "left_semi").join(aux_paths, "campaign")
@@ -111,7 +121,7 @@ class ProfileData:
             F.concat_ws("|", F.col("path"), F.col("date").cast("string"), F.col("true_snow_depth_cm").cast("string"),
                         copy.cast("string")).alias("row_key"),
         )
-        return survey_rows.unionByName(aux_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(survey_rows.unionByName(aux_rows))
 
     @cached_property
     def scoring_rows(self) -> DataFrame:
@@ -135,7 +145,7 @@ class ProfileData:
     @cached_property
     def training_features(self) -> DataFrame:
         """(campaign, row_key, feature, value): every feature of every training row, values may be null."""
-        return self._with_features(self.training_rows, "row_key").persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(self._with_features(self.training_rows, "row_key"))
 
     @cached_property
     def scoring_features(self) -> DataFrame:

@@ -10,6 +10,8 @@ with array operations over (feature, tree, sample).
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
 import pandas as pd
 
@@ -20,11 +22,14 @@ FEATURE_TOLERANCE = 1e-7
 class Forest:
     """Fitted trees in heap layout: node k has children 2k+1 and 2k+2."""
 
-    def __init__(self, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray, max_depth: int):
+    def __init__(
+        self, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray, max_depth: int, label_range: tuple[float, float]
+    ):
         self.feature = feature
         self.threshold = threshold
         self.value = value
         self.max_depth = max_depth
+        self.label_range = label_range
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         X = np.asarray(X, dtype=np.float64)
@@ -41,7 +46,8 @@ class Forest:
             x = X[rows, np.where(split, f, 0)]
             go_right = x > self.threshold[trees, node]
             node = np.where(split, 2 * node + 1 + go_right, node)
-        return self.value[trees, node].mean(axis=0)
+        # Averaging may round beyond the labels it averages.
+        return np.clip(self.value[trees, node].mean(axis=0), *self.label_range)
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, max_depth: int = 8, seed: int = 42) -> Forest:
@@ -160,7 +166,7 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, max_depth: int
         right = x_here > chosen_thr[trees[:, None], safe_loc]
         node = np.where(splits_here, 2 * node + 1 + right, -1)
 
-    return Forest(feature, threshold, value, max_depth)
+    return Forest(feature, threshold, value, max_depth, (float(y.min()), float(y.max())))
 
 
 def wide_matrix(long: pd.DataFrame, key: str, keys: pd.Index) -> pd.DataFrame:
@@ -189,3 +195,20 @@ def predict_imputed(forest: Forest, cols: list, medians: pd.Series, rows: pd.Dat
         return forest.predict(np.zeros((len(rows), 1)))
     X = rows.reindex(columns=cols).astype(np.float64).fillna(medians).to_numpy(dtype=np.float64)
     return forest.predict(X)
+
+
+def pack_model(forest: Forest, cols: list, medians: pd.Series) -> bytes:
+    """A fitted model as bytes, so that it can be a column of a table."""
+    packed = io.BytesIO()
+    np.savez_compressed(
+        packed, feature=forest.feature, threshold=forest.threshold, value=forest.value, max_depth=forest.max_depth,
+        label_range=forest.label_range, cols=np.array(cols, dtype=str), medians=medians.to_numpy(dtype=np.float64),
+    )
+    return packed.getvalue()
+
+
+def unpack_model(packed: bytes) -> tuple[Forest, list, pd.Series]:
+    m = np.load(io.BytesIO(packed))
+    cols = m["cols"].tolist()
+    forest = Forest(m["feature"], m["threshold"], m["value"], int(m["max_depth"]), tuple(m["label_range"].tolist()))
+    return forest, cols, pd.Series(m["medians"], index=cols, dtype=np.float64)

@@ -217,10 +217,15 @@ def late_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     running = ok.withColumn("within_max", F.max("ts_utc").over(within)).join(before_block, ["path", "block"])
     prior = F.greatest(F.col("within_max"), F.col("before_block"))
     late = running.withColumn("prior_max_utc", prior).where(F.col("prior_max_utc") > F.col("ts_utc"))
-    lag = (F.unix_micros(F.col("prior_max_utc").cast("timestamp")) - F.unix_micros(F.col("ts_utc").cast("timestamp"))) / 6.0e7
+    lag = seconds_between(F.col("ts_utc"), F.col("prior_max_utc")) / 60
     return late.select("campaign", "path", "line_no", "ts_utc", "prior_max_utc", lag.alias("lag_minutes"))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one time without zone to another, whatever the session's time zone is."""
+    return (end - start).cast("interval second").cast("decimal(20, 6)").cast("double")
+
+
 def reading_coverage_daily(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per sensor file and local day: lines, cells, missing and bad cells, first and last reading."""
     cat = file_catalog(files).where((F.col("role") == SENSOR_ROLE) & (F.col("n_probes") > 0))
@@ -249,7 +254,7 @@ def local_day_hours(day: Column, zone: str = LOCAL_ZONE) -> Column:
     """Length in hours of a local calendar day in ``zone`` (23 or 25 on change days)."""
     start = F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
     end = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.date_add(day, 1).cast("timestamp_ntz"))
-    return (F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(start.cast("timestamp"))) / 3600
+    return seconds_between(start, end) / 3600
 
 
 def dst_day_lengths(files: DataFrame, lines: DataFrame, dates: tuple[str, ...] = DST_CHECK_DATES) -> DataFrame:

@@ -17,16 +17,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.operators.forest import fit_imputed_forest, predict_imputed, wide_matrix
+from driftwatch.operators.forest import fit_imputed_forest, pack_model, predict_imputed, unpack_model, wide_matrix
 from driftwatch.profiles import MIN_VALIDATION_ROWS, ForestParams
 
 OUT_OF_FOLD_SCHEMA = "campaign string, row_key string, fold int, cv_predicted_cm double"
+MODEL_SCHEMA = "campaign string, model binary"
 SCORE_SCHEMA = "campaign string, row_key string, prediction double"
 VALIDATION_COLUMNS = ("campaign", "site_id", "date", "true_snow_depth_cm", "source_file", "cv_predicted_cm")
 
 # Upper bound on parallel tasks per campaign during validation.
 DEFAULT_BLOCKS_PER_CAMPAIGN = 32
 
+# File days that one task scores with a campaign's model.
+DAYS_PER_BLOCK = 2000
+
 
 def _task_slots(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -92,6 +96,8 @@ def out_of_fold_predictions(
 
     def fit_block(pdf: pd.DataFrame) -> pd.DataFrame:
         keys = pdf.drop_duplicates("row_key").set_index("row_key")[["fold", "fold_block", "label"]]
+        # Bootstrap draws go by position, so rows are put in a fixed order first.
+        keys = keys.sort_index()
         wide = wide_matrix(pdf[pdf["feature"].notna()], "row_key", keys.index)
         block = int(pdf["block"].iloc[0])
         out = []
@@ -122,40 +128,48 @@ def with_row_details(predictions: DataFrame, rows: DataFrame) -> DataFrame:
     return predictions.join(rows, ["campaign", "row_key"]).select(*VALIDATION_COLUMNS, "fold")
 
 
-def fit_and_score(
-    train_rows: DataFrame,
-    train_features: DataFrame,
-    score_features: DataFrame,
-    score_keys: DataFrame,
-    params: ForestParams = ForestParams(),
-) -> DataFrame:
-    """Fit one forest per campaign on all its training rows and score its scoring rows."""
-    train = _labelled_long(train_rows, train_features).withColumn("is_train", F.lit(True))
-    score = (
-        score_keys.select("campaign", "row_key")
-        .join(score_features.select("campaign", "row_key", "feature", "value"), ["campaign", "row_key"], "left")
-        .withColumn("label", F.lit(None).cast("double"))
-        .withColumn("is_train", F.lit(False))
-    )
+def fit_models(rows: DataFrame, features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
+    """``campaign``, ``model``: one packed forest per campaign, fitted on all its training rows."""
     n_trees, max_depth, seed = params.n_trees, params.max_depth, params.seed
 
     def fit_campaign(pdf: pd.DataFrame) -> pd.DataFrame:
-        tr, sc = pdf[pdf["is_train"]], pdf[~pdf["is_train"]]
-        if tr.empty or sc.empty:
+        keys = pdf.drop_duplicates("row_key").set_index("row_key")["label"].sort_index()
+        wide = wide_matrix(pdf[pdf["feature"].notna()], "row_key", keys.index)
+        model = pack_model(*fit_imputed_forest(wide, keys.to_numpy(), n_trees, max_depth, seed))
+        return pd.DataFrame({"campaign": [pdf["campaign"].iloc[0]], "model": [model]})
+
+    train = _labelled_long(rows, features)
+    return train.repartition(_task_slots(train), "campaign").groupBy("campaign").applyInPandas(fit_campaign, MODEL_SCHEMA)
+
+
+def score_days(
+    models: DataFrame, score_features: DataFrame, score_keys: DataFrame, days_per_block: int = DAYS_PER_BLOCK
+) -> DataFrame:
+    """Predict the scoring rows of every campaign that has a model, a limited number of days per task.
+
+    Features that a row lacks are filled with the model's training medians;
+    features that the model does not know are ignored.
+    """
+    blocks = score_keys.groupBy("campaign").agg(F.ceil(F.count(F.lit(1)) / days_per_block).alias("n_blocks"))
+    keys = score_keys.select("campaign", "row_key").join(blocks, "campaign")
+    keys = keys.select("campaign", "row_key", F.pmod(F.xxhash64("row_key"), "n_blocks").alias("block"))
+    days = keys.join(score_features.select("campaign", "row_key", "feature", "value"), ["campaign", "row_key"], "left")
+    copies = models.join(blocks, "campaign").select(
+        "campaign", "model", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block")
+    )
+
+    def score_block(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(pdf["row_key"].drop_duplicates()) if len(model) else pd.Index([], dtype="object")
+        if index.empty:
             return pd.DataFrame({"campaign": pd.Series(dtype="object"), "row_key": pd.Series(dtype="object"),
                                  "prediction": pd.Series(dtype="float64")})
-        keys = tr.drop_duplicates("row_key").set_index("row_key")["label"]
-        wide = wide_matrix(tr[tr["feature"].notna()], "row_key", keys.index)
-        forest, cols, med = fit_imputed_forest(wide, keys.to_numpy(), n_trees, max_depth, seed)
-        score_index = pd.Index(sc["row_key"].drop_duplicates())
-        score_wide = wide_matrix(sc[sc["feature"].notna() & sc["feature"].isin(cols)], "row_key", score_index)
-        return pd.DataFrame({"campaign": tr["campaign"].iloc[0], "row_key": score_index,
-                             "prediction": predict_imputed(forest, cols, med, score_wide)})
-
-    # Training and scoring rows of a campaign meet in one task: the model is fitted once and
-    # applied to that campaign's file days (bounded by its files times the season's days).
-    both = train.unionByName(score)
-    return both.repartition(_task_slots(both), "campaign").groupBy("campaign").applyInPandas(fit_campaign, SCORE_SCHEMA)
+        forest, cols, med = unpack_model(model["model"].iloc[0])
+        wide = wide_matrix(pdf[pdf["feature"].notna() & pdf["feature"].isin(cols)], "row_key", index)
+        return pd.DataFrame({"campaign": pdf["campaign"].iloc[0], "row_key": index,
+                             "prediction": predict_imputed(forest, cols, med, wide)})
+
+    by_block = days.groupBy("campaign", "block")
+    return by_block.cogroup(copies.groupBy("campaign", "block")).applyInPandas(score_block, SCORE_SCHEMA)
 
 
 def mean_baseline_loo(rows: DataFrame) -> DataFrame:

@@ -92,3 +92,33 @@ def test_forest_fits_signal_and_stays_in_label_range():
     yt = 3 * Xt[:, 0]
     assert 1 - ((yt - pred) ** 2).sum() / ((yt - yt.mean()) ** 2).sum() > 0.8
     assert np.array_equal(pred, fit_forest(X, y, 300, 8, 42).predict(Xt))
+
+
+def test_forest_does_not_depend_on_row_order_or_partitions(spark):
+    labels = [3, 9, 27, 14, 50, 8, 31]
+    rows, feats = _rows(spark, labels), _features(spark, len(labels))
+    found = []
+    for parts, order in ((3, "value"), (5, "feature")):
+        mixed = feats.orderBy(F.desc(order)).repartition(parts)
+        got = val.out_of_fold_predictions(rows.orderBy(F.rand(parts)), mixed, val.leave_one_out_folds(rows))
+        scored = val.score_days(val.fit_models(rows, mixed), mixed, rows)
+        found.append((sorted((r.row_key, r.cv_predicted_cm) for r in got.collect()), sorted(tuple(r) for r in scored.collect())))
+    assert found[0] == found[1] and len(found[0][0]) == len(labels)
+
+
+def test_predictions_stay_within_the_labels():
+    X = np.random.default_rng(1).normal(size=(20, 3))
+    assert (fit_forest(X, np.full(20, 0.1)).predict(X) == 0.1).all()
+
+
+def test_days_are_scored_in_blocks(spark):
+    labels = [3, 9, 27, 14, 50]
+    rows, feats = _rows(spark, labels), _features(spark, 40)
+    keys = feats.select("campaign", "row_key").distinct()
+    models = val.fit_models(rows, feats.where("row_key in ('r0', 'r1', 'r2', 'r3', 'r4')"))
+    # One day lacks a feature, one has a feature that no training row has, one campaign has no model.
+    odd = feats.where("not (row_key = 'r7' and feature = 'f1')")
+    odd = odd.unionByName(spark.createDataFrame([("c1", "r8", "new", 1.0), ("c2", "r0", "f0", 1.0)], feats.schema))
+    keys = keys.unionByName(spark.createDataFrame([("c2", "r0")], keys.schema))
+    one, many = (sorted(tuple(r) for r in val.score_days(models, odd, keys, n).collect()) for n in (1000, 3))
+    assert one == many and len(one) == 40 and {r[0] for r in one} == {"c1"}

@@ -1,0 +1,44 @@
+"""Time differences in another session time zone, and a stream in which a file is rejected late."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from driftwatch.operators.readings import local_day_hours, seconds_between
+from driftwatch.streaming import ingest
+from tests.builders import LINES_SCHEMA, build_tables
+
+
+def test_differences_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    days = [dt.date(2024, 11, 2), dt.date(2024, 11, 3), dt.date(2025, 3, 8), dt.date(2025, 3, 9)]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Anchorage")
+        hours = spark.createDataFrame([(d,) for d in days], "day date").select("day", local_day_hours(F.col("day")))
+        assert [h for _, h in sorted(hours.collect())] == [24, 25, 24, 23]
+        at = [F.lit(t).cast("timestamp_ntz") for t in ("2024-11-03 00:30:00", "2024-11-03 03:30:00.5")]
+        assert spark.range(1).select(seconds_between(*at)).first()[0] == 10800.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rows_of_a_file_rejected_later_disappear(spark, tmp_path):
+    good = "timestamp,0 m,1 m\n2024-11-03 20:00:00,-1,-2\n2024-11-04 20:00:00,-2,-3"
+    # The last reading is deliberately corrupted, which rejects the whole file.
+    bad = good + "\n2024-11-05 20:00:00,ERR,-3"
+    sheet = "Area,Name,ID,Notes,11/3/2024,,11/4/2024,,TBD,,TBD,,TBD,,TBD,,TBD\nA,Ridge,7,,10,,12,,,,,,,,,,,"
+    tables = build_tables(spark, "c1", {"site_7.csv": bad}, sheet)
+    other = build_tables(spark, "c2", {"site_7.csv": good}, sheet)
+    files, survey = tables.files.unionByName(other.files), tables.survey.unionByName(other.survey)
+    drops, state, seen = str(tmp_path / "drops"), str(tmp_path / "state"), []
+    first = tables.lines.where("line_no < 3").unionByName(other.lines)
+    for number, lines in enumerate((first, tables.lines.where("line_no = 3"))):
+        spark.createDataFrame(lines.collect(), LINES_SCHEMA).coalesce(1).write.parquet(f"{drops}/drop={number}")
+        query = ingest.start_campaign_stream(
+            spark, drops, files, survey, tables.reference, state, {"daily_stats": ingest.daily_stats_output}
+        )
+        query.processAllAvailable()
+        query.stop()
+        found = ingest.read_table(spark, state, "daily_stats").groupBy("campaign").count().collect()
+        seen.append({r.campaign: r["count"] for r in found})
+    assert seen == [{"c1": 4, "c2": 4}, {"c2": 4}]
