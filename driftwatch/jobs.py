@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from driftwatch.operators import audit as audit_ops
 from driftwatch.operators import features as feature_ops
 from driftwatch.operators import files as file_ops
+from driftwatch.operators import prediction_reports as reports
 from driftwatch.operators import readings as reading_ops
 from driftwatch.operators import survey as survey_ops
 from driftwatch.operators import validation as val
 from driftwatch.operators.datasets import ProfileData, campaign_run_report as _run_report, label_overlap_report as _overlap
+from driftwatch.operators.repeats import repeated_files
 from driftwatch.profiles import BASIC, EXTENDED, ForestParams, Profile
 from driftwatch.session import configure
-from driftwatch.sources.tables import load_tables
+from driftwatch.sources.tables import load_tables, read_table
 
 TRAINING_OUTPUT = ("campaign", "source_file", "site_id", "date", "slot", "true_snow_depth_cm")
 
@@ -101,6 +103,19 @@ def profile_date_shift(spark, folder):
     return reading_ops.profile_date_shift(t.files, t.lines)
 
 
+def repeated_logger_files(spark, folder):
+    """Logger files and uploads, each with the earlier file that it repeats."""
+    parts = []
+    for prefix, arrived, is_upload in (("logger", "modified_at", False), ("upload", "uploaded_at", True)):
+        files, lines = (read_table(configure(spark), folder, f"{prefix}_{t}") for t in ("files", "lines"))
+        parts.append((
+            files.select("campaign", "path", F.lit(is_upload).alias("is_upload"), "header", F.col(arrived).alias("arrived_at")),
+            lines.select("path", F.lit(is_upload).alias("is_upload"), "line_no", "cells"),
+        ))
+    (files, lines), (more_files, more_lines) = parts
+    return repeated_files(files.unionByName(more_files), lines.unionByName(more_lines))
+
+
 # -- audits -----------------------------------------------------------------
 def file_audit_extended(spark, folder):
     return _data(spark, folder, EXTENDED).audit
@@ -267,16 +282,25 @@ def forest_loo(data: ProfileData, params: ForestParams = ForestParams()) -> Data
     return forest_cross_validation(data, val.leave_one_out_folds(data.training_rows), params).drop("fold")
 
 
-def daily_predictions(data: ProfileData, params: ForestParams = ForestParams()) -> DataFrame:
-    keys = data.scoring_rows.withColumn("row_key", F.concat_ws("|", "path", F.col("date").cast("string")))
-    models = val.fit_models(data.training_rows, data.training_features, params)
-    scored = val.score_days(models, data.scoring_features, keys)
+def fitted_models(data: ProfileData, params: ForestParams = ForestParams()) -> DataFrame:
+    return val.fit_models(data.training_rows, data.training_features, params)
+
+
+def predict_days(data: ProfileData, models: DataFrame, days: DataFrame) -> DataFrame:
+    """Add a non-negative depth to file days of the campaigns that have a model."""
+    keys = days.withColumn("row_key", F.concat_ws("|", "path", F.col("date").cast("string")))
+    scored = val.score_days(models, data.scoring_features(keys), keys)
     p = F.col("prediction")
     return keys.join(scored, ["campaign", "row_key"]).select(
-        "campaign", "site_id", "date", "source_file", F.when(p < 0, F.lit(0.0)).otherwise(p).alias("predicted_snow_depth_cm")
+        "campaign", "path", "site_id", "date", "source_file",
+        F.when(p < 0, F.lit(0.0)).otherwise(p).alias("predicted_snow_depth_cm"),
     )
 
 
+def daily_predictions(data: ProfileData, params: ForestParams = ForestParams()) -> DataFrame:
+    return predict_days(data, fitted_models(data, params), data.scoring_rows).drop("path")
+
+
 def mean_baseline_loo(spark, folder):
     return val.mean_baseline_loo(_data(spark, folder, EXTENDED).training_rows)
 
@@ -326,3 +350,28 @@ def daily_predictions_extended(spark, folder):
 
 def daily_predictions_basic(spark, folder):
     return daily_predictions(_data(spark, folder, BASIC))
+
+
+def campaign_prediction_summary(spark, folder):
+    return reports.campaign_prediction_summary(daily_predictions_extended(spark, folder))
+
+
+def smoothed_daily_predictions(spark, folder, days: int = 3):
+    return reports.smoothed_predictions(daily_predictions_extended(spark, folder), days)
+
+
+def recorded_depth_comparison(spark, folder):
+    """Whether the model's held-out predictions beat the depths that sensors recorded."""
+    d = _data(spark, folder, EXTENDED)
+    rows = d.training_rows
+    predictions = val.out_of_fold_predictions(rows, d.training_features, val.leave_one_out_folds(rows))
+    held_out = predictions.join(rows, ["campaign", "row_key"]).join(d.catalog.select("path", "site_key"), "path")
+    return reports.recorded_depth_comparison(held_out, survey_ops.recorded_depths(d.tables.survey))
+
+
+def forest_feature_importance(spark, folder):
+    d = _data(spark, folder, EXTENDED)
+    importance = val.feature_importance(fitted_models(d))
+    return importance.join(feature_ops.feature_heights(d.catalog), ["campaign", "feature"], "left").select(
+        "campaign", "feature", "lower_height_m", "upper_height_m", "importance"
+    )

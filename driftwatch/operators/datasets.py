@@ -130,6 +130,13 @@ class ProfileData:
         files = self.catalog.where(F.col("role") == SENSOR_ROLE).join(trained, "path", "left_semi")
         return files.select("campaign", "path", "source_file", "site_id").join(self.file_days, "path")
 
+    @cached_property
+    def unlabelled_rows(self) -> DataFrame:
+        """Every day with statistics of the sensor files that contributed no training row."""
+        files = self.catalog.where(F.col("role") == SENSOR_ROLE).join(self.training_rows, "path", "left_anti")
+        days = self.daily_stats.select("path", F.col(self.profile.day_column).alias("date")).distinct()
+        return files.select("campaign", "path", "source_file", "site_id").join(days, "path")
+
     # -- model inputs -------------------------------------------------------
     def _with_features(self, rows: DataFrame, key: str) -> DataFrame:
         feats = self.features_long.select("path", "date", "feature", "value")
@@ -147,10 +154,9 @@ class ProfileData:
         """(campaign, row_key, feature, value): every feature of every training row, values may be null."""
         return self._keep(self._with_features(self.training_rows, "row_key"))
 
-    @cached_property
-    def scoring_features(self) -> DataFrame:
-        rows = self.scoring_rows.withColumn("row_key", F.concat_ws("|", "path", F.col("date").cast("string")))
-        return self._with_features(rows, "row_key")
+    def scoring_features(self, days: DataFrame) -> DataFrame:
+        """(campaign, row_key, feature, value) of file days given as campaign, row_key, path and date."""
+        return self._with_features(days, "row_key")
 
     @cached_property
     def model_features(self) -> DataFrame:

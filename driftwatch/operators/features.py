@@ -16,6 +16,8 @@ from driftwatch.operators.audit import dropped_probe_columns, parsable_files
 from driftwatch.operators.files import SENSOR_ROLE
 from driftwatch.profiles import LOCAL_ZONE
 
+EXTENDED_STATS = ("mean", "min", "max", "var")
+
 
 def daily_stats_extended(catalog: DataFrame, summary: DataFrame) -> DataFrame:
     """Per parsable file, local day and probe: mean, min, max, sample variance and value count."""
@@ -60,7 +62,7 @@ def _stat_features(stats: DataFrame, day: str, names: tuple[str, ...]) -> DataFr
 
 def daily_features_long_extended(catalog: DataFrame, summary: DataFrame) -> DataFrame:
     stats = daily_stats_extended(catalog, summary)
-    long = _stat_features(stats, "local_date", ("mean", "min", "max", "var"))
+    long = _stat_features(stats, "local_date", EXTENDED_STATS)
     grads = daily_gradients(catalog, summary).join(catalog.select("path", "source_file"), "path").select(
         "campaign", "path", "source_file", "local_date", "feature", F.col("grad").alias("value")
     )
@@ -71,6 +73,15 @@ def daily_features_long_basic(catalog: DataFrame, summary: DataFrame) -> DataFra
     return _stat_features(daily_stats_basic(catalog, summary), "clock_date", ("mean", "min", "max"))
 
 
+def feature_heights(catalog: DataFrame) -> DataFrame:
+    """Per campaign, the probe heights behind each extended feature; both are equal but for gradients."""
+    probes = catalog.select("campaign", F.inline("probes"))
+    names = F.explode(F.array(*[F.concat("probe", F.lit(f"_{n}")) for n in EXTENDED_STATS])).alias("feature")
+    single = probes.select("campaign", names, F.col("height").alias("lower_height_m"), F.col("height").alias("upper_height_m"))
+    pairs = catalog.select("campaign", F.inline("pairs")).select("campaign", "feature", "lower_height_m", "upper_height_m")
+    return single.unionByName(pairs).dropDuplicates(["campaign", "feature"])
+
+
 def daily_feature_matrix(features_long: DataFrame, day: str = "local_date") -> DataFrame:
     """Wide table: one row per file and day, one column per feature name.
 

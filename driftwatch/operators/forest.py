@@ -20,14 +20,19 @@ FEATURE_TOLERANCE = 1e-7
 
 
 class Forest:
-    """Fitted trees in heap layout: node k has children 2k+1 and 2k+2."""
+    """Fitted trees in heap layout: node k has children 2k+1 and 2k+2.
+
+    ``reduction`` holds, per feature, how much its splits reduce squared error in all trees.
+    """
 
     def __init__(
-        self, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray, max_depth: int, label_range: tuple[float, float]
+        self, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray, reduction: np.ndarray, max_depth: int,
+        label_range: tuple[float, float],
     ):
         self.feature = feature
         self.threshold = threshold
         self.value = value
+        self.reduction = reduction
         self.max_depth = max_depth
         self.label_range = label_range
 
@@ -53,6 +58,10 @@ class Forest:
 def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, max_depth: int = 8, seed: int = 42) -> Forest:
     X = np.asarray(X, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
+    label_range = (float(y.min()), float(y.max()))
+    # Around zero, rounding cannot pass for a difference between equal labels.
+    centre = y.mean()
+    y = y - centre
     n, n_feat = X.shape
     rng = np.random.default_rng(seed)
     draws = rng.integers(0, n, size=(n_trees, n))
@@ -63,6 +72,7 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, max_depth: int
     feature = np.full((n_trees, n_nodes), -1, dtype=np.int64)
     threshold = np.zeros((n_trees, n_nodes))
     value = np.zeros((n_trees, n_nodes))
+    reduction = np.zeros(n_feat)
     node = np.where(W > 0, 0, -1).astype(np.int64)
 
     order = np.argsort(X, axis=0, kind="stable")  # (n, F)
@@ -87,7 +97,7 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, max_depth: int
         with np.errstate(invalid="ignore", divide="ignore"):
             mean = np.where(sw > 0, swy / sw, 0.0)
             impurity = np.where(sw > 0, swyy / sw - mean * mean, 0.0)
-        value[:, start:start + size] = mean
+        value[:, start:start + size] = mean + centre
         if depth == max_depth:
             break
         splittable = (cnt >= 2) & (impurity > np.finfo(np.float64).eps)
@@ -157,6 +167,8 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, max_depth: int
         ids = start + np.arange(size)
         feature[:, ids] = np.where(do_split, chosen, -1)
         threshold[:, ids] = np.where(do_split, chosen_thr, 0.0)
+        gain = chosen_score[do_split] - swy[do_split] ** 2 / sw[do_split]
+        np.add.at(reduction, chosen[do_split], np.maximum(gain, 0.0))
 
         # Route samples of split nodes to children; the rest stop here.
         safe_loc = np.minimum(loc, size - 1)
@@ -166,7 +178,7 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, max_depth: int
         right = x_here > chosen_thr[trees[:, None], safe_loc]
         node = np.where(splits_here, 2 * node + 1 + right, -1)
 
-    return Forest(feature, threshold, value, max_depth, (float(y.min()), float(y.max())))
+    return Forest(feature, threshold, value, reduction, max_depth, label_range)
 
 
 def wide_matrix(long: pd.DataFrame, key: str, keys: pd.Index) -> pd.DataFrame:
@@ -201,8 +213,8 @@ def pack_model(forest: Forest, cols: list, medians: pd.Series) -> bytes:
     """A fitted model as bytes, so that it can be a column of a table."""
     packed = io.BytesIO()
     np.savez_compressed(
-        packed, feature=forest.feature, threshold=forest.threshold, value=forest.value, max_depth=forest.max_depth,
-        label_range=forest.label_range, cols=np.array(cols, dtype=str), medians=medians.to_numpy(dtype=np.float64),
+        packed, feature=forest.feature, threshold=forest.threshold, value=forest.value, reduction=forest.reduction,
+        max_depth=forest.max_depth, label_range=forest.label_range, cols=np.array(cols, dtype=str), medians=medians.to_numpy(dtype=np.float64),
     )
     return packed.getvalue()
 
@@ -210,5 +222,5 @@ def pack_model(forest: Forest, cols: list, medians: pd.Series) -> bytes:
 def unpack_model(packed: bytes) -> tuple[Forest, list, pd.Series]:
     m = np.load(io.BytesIO(packed))
     cols = m["cols"].tolist()
-    forest = Forest(m["feature"], m["threshold"], m["value"], int(m["max_depth"]), tuple(m["label_range"].tolist()))
+    forest = Forest(m["feature"], m["threshold"], m["value"], m["reduction"], int(m["max_depth"]), tuple(m["label_range"].tolist()))
     return forest, cols, pd.Series(m["medians"], index=cols, dtype=np.float64)

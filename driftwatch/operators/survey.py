@@ -21,9 +21,9 @@ def _slots() -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(len(SURVEY_DEPTH_POSITIONS) - 1))).alias("slot")
 
 
-def _slot_cell(slot: Column) -> Column:
+def _slot_cell(slot: Column, after: int = 0) -> Column:
     first, step = SURVEY_DEPTH_POSITIONS[0], SURVEY_DEPTH_POSITIONS[1] - SURVEY_DEPTH_POSITIONS[0]
-    return F.get(F.col("cells"), slot * step + first)
+    return F.get(F.col("cells"), slot * step + first + after)
 
 
 def survey_dates(survey: DataFrame) -> DataFrame:
@@ -71,6 +71,15 @@ def survey_labels(survey: DataFrame) -> DataFrame:
     )
 
 
+def recorded_depths(survey: DataFrame) -> DataFrame:
+    """Sensor-recorded depths in centimetres, which stand right after the manual depth of the same date."""
+    slots = counting_lines(survey).select("campaign", "site_key", "cells", _slots())
+    cell = strip_whitespace(_slot_cell(F.col("slot"), after=1))
+    return slots.select("campaign", "site_key", F.col("slot").cast("int").alias("slot"), cell.alias("cell")).where(
+        is_decimal(F.col("cell"))
+    ).select("campaign", "site_key", "slot", F.col("cell").cast("double").alias("recorded_cm"))
+
+
 def survey_shadowed_rows(survey: DataFrame) -> DataFrame:
     """Sheet lines ignored because an earlier line has the same key, with their depth counts."""
     firsts = counting_lines(survey).select("campaign", "site_key", F.col("line_no").alias("first_line_no"))

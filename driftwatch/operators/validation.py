@@ -12,6 +12,8 @@ Metrics, the mean baseline and the plot table are plain Spark aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -172,6 +174,21 @@ def score_days(
     return by_block.cogroup(copies.groupBy("campaign", "block")).applyInPandas(score_block, SCORE_SCHEMA)
 
 
+def feature_importance(models: DataFrame) -> DataFrame:
+    """``campaign``, ``feature``, ``importance``: its share of the forest's reductions of squared error."""
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for campaign, model in zip(batch["campaign"], batch["model"]):
+                forest, cols, _ = unpack_model(model)
+                yield pd.DataFrame({"campaign": campaign, "feature": cols, "reduction": forest.reduction[: len(cols)]})
+
+    reductions = models.mapInPandas(unpack, "campaign string, feature string, reduction double")
+    total = F.sum("reduction").over(Window.partitionBy("campaign"))
+    share = F.when(total > 0, F.col("reduction") / total).otherwise(0.0)
+    return reductions.select("campaign", "feature", share.alias("importance"))
+
+
 def mean_baseline_loo(rows: DataFrame) -> DataFrame:
     """Leave-one-out predictions of the mean of the other labels."""
     n = Window.partitionBy("campaign")

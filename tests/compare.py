@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("logger_files", "logger_lines", "survey_rows", "reference_depths", "events")
+TABLES = ("logger_files", "logger_lines", "survey_rows", "reference_depths", "upload_files", "upload_lines", "events")
 
 
 def _norm(v):
