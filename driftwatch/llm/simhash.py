@@ -172,12 +172,13 @@ def simhash_groups(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint``, ``component_id``, ``row_key``.
+    """One row per document: ``doc_id``, ``fingerprint``, ``component_id``, ``row_key``, ``root``.
 
     ``component_id`` is the smallest id among the documents reachable through
     links of at most ``max_distance`` differing bits, the document itself
     included.  Texts without words have fingerprint 0 and are linked like any
     other.  Null ids are ignored as group names unless a group has no other.
+    ``root``, a fingerprint of the group, tells groups apart whose ids repeat.
     """
     work = Workspace(docs.sparkSession)
     rows = work.store(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
@@ -187,16 +188,19 @@ def simhash_groups(
     placed = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     placed = work.store(placed, "placed")
     names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(names, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "row_key")
+    named = placed.join(names, "root").select("fingerprint", "component_id", "root")
+    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "row_key", "root")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``docs`` with the document of the smallest id of each group, all columns unchanged."""
+    """``docs`` with the document of the smallest id of each group, all columns unchanged.
+
+    Every group keeps one row, also when its ids are null or occur in other groups.
+    """
     groups = simhash_groups(docs, shingle_words, max_distance, id_column, text_column)
     stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     # Rows that repeat the id with another text of the same group count once.
-    one = stays.groupBy("doc_id", "component_id").agg(F.min("row_key").alias("row_key"))
-    return pick_rows(docs, one.select("doc_id", "row_key"), id_column, text_column)
+    one = stays.groupBy("root", "doc_id").agg(F.min("row_key").alias("row_key")).select("doc_id", "row_key")
+    return pick_rows(docs, one, id_column, text_column)

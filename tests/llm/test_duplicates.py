@@ -106,6 +106,13 @@ def test_near_filter_keeps_columns_and_one_row_per_group(spark):
     assert drop_near_duplicates(_docs(spark, [])).count() == 0
 
 
+def test_near_filter_keeps_groups_whose_ids_are_missing_or_repeated(spark):
+    texts = ["red fox runs over hills", "nine boats sail at dawn today"]
+    rows = [(4, t) for t in texts] + [(None, t + " again and again") for t in texts] + [(None, None), (8, texts[0])]
+    kept = drop_near_duplicates(_docs(spark, rows)).collect()
+    assert sorted(((r.doc_id or 0), r.text or "") for r in kept) == sorted(((i or 0), t or "") for i, t in rows[:5])
+
+
 def test_shingles_do_not_depend_on_the_block_size(monkeypatch):
     text = b"  a b c d e f g h i j k  "
     whole = [s for block in _shingle_blocks(text, 4) for s in block]
