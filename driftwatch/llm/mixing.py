@@ -11,6 +11,8 @@ receive are disjoint, and rows are shuffled within their shard.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,6 +22,8 @@ from driftwatch.llm.workspace import SPACE, WORD, Workspace, text_key
 # Blocks that a source is dealt into; a source's block table has as many rows.
 BLOCKS = 4096
 SEED = 20
+# A larger shard is written by several tasks.
+PARTITION_WORDS = 50_000_000
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -208,9 +212,22 @@ def mix_sources(
 
 
 def mixed_documents(
-    docs: DataFrame, plan: DataFrame, seed: int = SEED, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    plan: DataFrame,
+    seed: int = SEED,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    partition_words: int = PARTITION_WORDS,
 ) -> DataFrame:
-    """The rows of ``docs`` as the plan takes them, repeats included, each shard shuffled and in one partition."""
+    """The rows of ``docs`` as the plan takes them, repeats included, each shard shuffled.
+
+    A shard has one part for every ``partition_words`` words of an average
+    shard.  Its rows are dealt to the parts by hash, so each part is as mixed
+    as the whole shard, and a part is never divided among partitions.
+    """
+    pieces = plan.select(F.explode("copies").alias("piece"))
+    words, shards = pieces.agg(F.sum("piece.words"), F.count_distinct("piece.shard")).first()
+    parts = max(1, math.ceil((words or 0) / max(1, shards) / partition_words))
     copies = plan.select(
         F.col("doc_id").alias("taken_id"), F.col("row_key").alias("taken_key"), "size", F.posexplode("copies").alias("copy", "part")
     )
@@ -225,4 +242,5 @@ def mixed_documents(
     text = F.when(F.col("part.words") < F.col("size"), cut).otherwise(F.col(f"row.{text_column}"))
     shuffled = rows.withColumn("row", F.col("row").withField(text_column, text)).withColumn("shard", F.col("part.shard"))
     shuffled = shuffled.withColumn("place", F.xxhash64(F.lit(seed), "shard", "row_id", "row_key", "copy"))
-    return shuffled.repartition("shard").sortWithinPartitions("shard", "place").select("row.*")
+    shuffled = shuffled.withColumn("shard_part", F.pmod("place", F.lit(parts)))
+    return shuffled.repartition("shard", "shard_part").sortWithinPartitions("shard", "shard_part", "place").select("row.*")

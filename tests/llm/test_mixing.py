@@ -65,6 +65,9 @@ def test_mixed_rows_hold_the_words_taken(spark):
     assert rows.columns == docs.columns
     words = rows.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0]
     assert words == plan.agg(F.sum("taken")).first()[0]
+    # The same rows when every shard is written in many parts.
+    parts = mixed_documents(docs, plan, partition_words=500)
+    assert sorted(map(str, parts.collect())) == sorted(map(str, rows.collect()))
     assert mix_sources(docs.limit(0), cyclic_weights(docs, (1,))).count() == 0
 
 
