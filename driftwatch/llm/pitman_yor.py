@@ -31,6 +31,8 @@ ENDING_BYTES = 3
 # A word with at least this share of all tokens is scored where it is read: at most as many words.
 FREQUENT = 2048
 FLUSH_TOKENS = 1 << 22
+# Text whose tokens one bucket looks up; more text gets more buckets.
+BUCKET_BYTES = 128 << 20
 _END = b"\n"  # white space, so no word equals it
 
 
@@ -295,7 +297,8 @@ def score_documents(
     Rows that repeat an id and a text get the same scores.
     """
     work = Workspace(docs.sparkSession)
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // BUCKET_BYTES))
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     pairs = work.store(count_pairs(training.select(text), buckets), "pairs")
     totals = _totals(pairs, discount, strength, None, 0, seed)
