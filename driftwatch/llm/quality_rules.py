@@ -1,8 +1,10 @@
 """Quality rules whose cutoffs follow the documents of the same language and source.
 
 Each measure is summarised by a mergeable quantile sketch per language and
-source.  A document is judged by the spread of its own group; groups too small
-for that borrow the merged sketch of their language, or of everything.
+source.  How far a group's limit lies above its median follows from its
+quantiles and those of its language, so a group with little spread gets a tight
+limit and one with many poor texts does not get a loose one.  Groups too small
+for that borrow the quantiles of their language, or of everything.
 """
 
 from __future__ import annotations
@@ -22,17 +24,17 @@ SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
-# Measure: numerator, denominator, and how far above the usual range it may lie at least.
+# Measure: numerator, denominator, and what a single occurrence adds to the numerator at least.
 MEASURES = {
-    "symbols": ("n_symbols", "word_chars", 0.02),
-    "dup_lines": ("n_dup_lines", "n_lines", 0.3),
-    "repeats": ("n_repeat_words", "n_words", 0.12),
-    "word_length": ("word_chars", "n_words", 3.0),
+    "symbols": ("n_symbols", "word_chars", 1),
+    "dup_lines": ("n_dup_lines", "n_lines", 1),
+    "repeats": ("n_repeat_words", "n_words", 2 * WIDTH),
+    "word_length": ("word_chars", "n_words", 1),
 }
-# A document may exceed its group's median by this many times the distance from the median to the upper quantile.
-SPREADS = 4.0
-UPPER = 0.75
-# Groups with fewer documents use the sketch of their language, then that of all documents.
+LEVELS = (0.1, 0.5, 0.9)
+# In a bell curve one value in a thousand lies more than this many times as far above the median as the 0.9 quantile.
+REACH = 2.4
+# Groups with fewer documents use the quantiles of their language, then those of all documents.
 LEAST_DOCUMENTS = 100
 
 
@@ -90,31 +92,50 @@ def _ratio(name: str) -> Column:
     return F.col(top) / F.greatest(F.col(bottom), F.lit(1))
 
 
-def adaptive_limits(counts: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """``limit_lang``, ``limit_source`` and a struct ``limits`` with the highest value allowed of each measure."""
+def _quantiles(name: str) -> Column:
+    """Square roots of a measure's quantiles: rates of rare things spread evenly on that scale."""
+    found = [F.sqrt(F.kll_sketch_get_quantile_double(F.col(name), F.lit(level))) for level in LEVELS]
+    return F.array(*found).alias(name)
+
+
+def _packed(name: str) -> Column:
+    return F.struct("n", *map(_quantiles, MEASURES)).alias(name)
+
+
+def adaptive_limits(counts: DataFrame) -> DataFrame:
+    """``limit_lang``, ``limit_source`` and a struct ``limits`` with the highest usual value of each measure."""
     sketches = counts.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(_ratio(m)).alias(m) for m in MEASURES]
     )
     merged = lambda df: df.agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
-    packed = lambda name: F.struct("n", *MEASURES).alias(name)
-    by_lang = merged(sketches.groupBy("lang")).select(F.col("lang").alias("of_lang"), packed("language"))
-    overall = merged(sketches.groupBy()).first()
-    everything = F.struct(*[F.lit(overall[c]).cast("long" if c == "n" else "binary").alias(c) for c in ("n", *MEASURES)])
-    groups = sketches.select("lang", "source", packed("own"))
-    groups = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
-    chosen = F.when(F.col("own.n") >= least, F.col("own")).when(F.col("language.n") >= least, F.col("language"))
-    groups = groups.select("lang", "source", chosen.otherwise(everything).alias("used"))
+    by_lang = merged(sketches.groupBy("lang")).select(F.col("lang").alias("of_lang"), _packed("language"))
+    overall = merged(sketches.groupBy()).where("n > 0").select(_packed("everything"))
+    groups = sketches.select("lang", "source", _packed("own"))
+    groups = groups.join(by_lang.crossJoin(F.broadcast(overall)), F.col("lang").eqNullSafe(F.col("of_lang")))
+    weight = lambda group: (F.col(f"{group}.n") >= LEAST_DOCUMENTS).cast("double")
 
     def limit(name: str) -> Column:
-        at = lambda q: F.kll_sketch_get_quantile_double(F.col(f"used.{name}"), F.lit(q))
-        room = F.greatest(SPREADS * (at(UPPER) - at(0.5)), F.lit(MEASURES[name][2]))
-        return (at(0.5) + room).alias(name)
+        def at(i: int, group: str, wider: Column) -> Column:
+            return weight(group) * F.col(f"{group}.{name}")[i] + (1 - weight(group)) * wider
+
+        language = [at(i, "language", F.col(f"everything.{name}")[i]) for i in range(len(LEVELS))]
+        low, middle, high = (at(i, "own", language[i]) for i in range(len(LEVELS)))
+        # Poor texts lie above the median, so they may widen the upper side only as far as in the whole language.
+        room = F.greatest(middle - low, F.least(high - middle, language[2] - language[1]))
+        return F.pow(middle + REACH * room, F.lit(2.0)).alias(name)
 
     return groups.select(
         F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), F.struct(*map(limit, MEASURES)).alias("limits")
     )
 
 
+def _too_high(name: str) -> Column:
+    """Whether a text has more than its limit and chance explain: one occurrence and two standard deviations."""
+    top, bottom, unit = MEASURES[name]
+    usual = F.col(f"limits.{name}") * F.col(bottom)
+    return F.col(top) > usual + unit + 2 * F.sqrt(unit * usual)
+
+
 def judge_quality(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", source_column: str = "source"
 ) -> DataFrame:
@@ -129,6 +150,6 @@ def judge_quality(
     limits = work.store(adaptive_limits(counts), "limits")
     same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    above = [F.when(_ratio(m) > F.col(f"limits.{m}"), F.lit(m)) for m in MEASURES]
+    above = [F.when(_too_high(m), F.lit(m)) for m in MEASURES]
     judged = counts.join(limits, same).withColumn("base_failed", failed).withColumn("too_high", F.array_compact(F.array(*above)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("too_high") == 0)).drop("limit_lang", "limit_source", "limits")

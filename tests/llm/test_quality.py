@@ -40,6 +40,28 @@ def test_limits_follow_language_and_source(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def _too_high(spark, groups):
+    """What is too high in groups of (source, number of texts, symbols and repeated lines in each), text by text."""
+    rows = []
+    for source, n, symbols, repeated in groups:
+        # Made-up text: 100 lines of one word with ten letters, some lines repeated and some letters replaced by symbols.
+        numbers = [0] * repeated + list(range(100 - repeated))
+        text = "\n".join("word" + "".join(chr(97 + int(d)) for d in f"{i:06d}") for i in numbers).replace("w", "#", symbols)
+        rows += [(len(rows) + i, text, "en", source) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    return [r.too_high for r in judge_quality(docs).orderBy("doc_id").collect()]
+
+
+def test_a_group_with_little_spread_has_tight_limits(spark):
+    found = _too_high(spark, [("news", 300, 0, 0), ("news", 1, 19, 0), ("news", 1, 0, 15), ("news", 1, 1, 0)])
+    assert found[:300] == [[]] * 300 and found[300] == ["symbols"] and "dup_lines" in found[301] and found[302] == []
+
+
+def test_many_poor_texts_do_not_raise_their_limit(spark):
+    found = _too_high(spark, [("news", 900, 0, 0), ("forum", 200, 0, 0), ("forum", 100, 60, 0)])
+    assert found == [[]] * 1100 + [["symbols"]] * 100
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
