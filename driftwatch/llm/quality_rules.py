@@ -3,8 +3,8 @@
 Each measure is summarised by a mergeable quantile sketch per language and
 source.  How far a group's limit lies above its median follows from its
 quantiles and those of its language, so a group with little spread gets a tight
-limit and one with many poor texts does not get a loose one.  Groups too small
-for that borrow the quantiles of their language, or of everything.
+limit and one with many poor texts does not get a loose one.  The fewer documents
+a group has, the more its language counts, and likewise for small languages.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ MEASURES = {
 LEVELS = (0.1, 0.5, 0.9)
 # In a bell curve one value in a thousand lies more than this many times as far above the median as the 0.9 quantile.
 REACH = 2.4
-# Groups with fewer documents use the quantiles of their language, then those of all documents.
-LEAST_DOCUMENTS = 100
+# A group of this many documents has a weight of 63 % beside its language, one of five times as many has 99 %.
+FEW_DOCUMENTS = 10
 
 
 def repeated_words(hashes: np.ndarray, width: int = WIDTH) -> int:
@@ -112,7 +112,7 @@ def adaptive_limits(counts: DataFrame) -> DataFrame:
     overall = merged(sketches.groupBy()).where("n > 0").select(_packed("everything"))
     groups = sketches.select("lang", "source", _packed("own"))
     groups = groups.join(by_lang.crossJoin(F.broadcast(overall)), F.col("lang").eqNullSafe(F.col("of_lang")))
-    weight = lambda group: (F.col(f"{group}.n") >= LEAST_DOCUMENTS).cast("double")
+    weight = lambda group: 1 - F.exp(-F.col(f"{group}.n") / FEW_DOCUMENTS)
 
     def limit(name: str) -> Column:
         def at(i: int, group: str, wider: Column) -> Column:

@@ -62,6 +62,13 @@ def test_many_poor_texts_do_not_raise_their_limit(spark):
     assert found == [[]] * 1100 + [["symbols"]] * 100
 
 
+def test_small_groups_are_judged_like_large_ones(spark):
+    # "code" uses symbols throughout, in a language that otherwise has none; a single such text has no group to speak for it.
+    sizes = [99, 100, 50]
+    found = _too_high(spark, [("news", 3000, 0, 0), *[(f"code{n}", n, 80, 0) for n in sizes], ("alone", 1, 80, 0)])
+    assert found == [[]] * (3000 + sum(sizes)) + [["symbols"]]
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
