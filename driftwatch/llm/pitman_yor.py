@@ -5,6 +5,7 @@ a parent restaurant that all contexts share.  A context is the ending of the
 preceding word, so short words have a restaurant of their own and rare ones
 share it with words that end alike.  Seats are sampled sweep by sweep: every
 dish is cleared and its customers are seated again given all other tables.
+The tables are kept with the counts, so every sweep goes on from the last one.
 
 Words are dealt to buckets by hash.  One bucket holds all counts of its words,
 and only totals per context, a table of fixed size, are shared.  The few words
@@ -153,17 +154,29 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
     return result
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row at a time, as a row holds a whole bucket."""
+    return (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+
+
 class _Bucket:
-    """The restaurants' dishes that one bucket holds, with their sampled tables."""
+    """The restaurants' dishes that one bucket holds, with their sampled tables; at first each dish has one."""
 
-    def __init__(self, row: dict, totals: Totals):
+    def __init__(self, row: dict, totals: Totals | None):
         self.hashes, self.contexts, self.counts = (
             np.frombuffer(row[n], t) for n, t in (("hashes", np.int64), ("contexts", np.int16), ("counts", np.int64))
         )
         self.starts = np.flatnonzero(np.r_[True, self.hashes[1:] != self.hashes[:-1]])
         self.word = np.repeat(np.arange(len(self.starts)), np.diff(np.r_[self.starts, len(self.hashes)]))
-        self.totals, self.tables = totals, np.ones(len(self.hashes))
-        self.parent_tables = np.ones(len(self.starts))
+        self.totals, self.tables, self.parent_tables = totals, np.ones(len(self.hashes)), np.ones(len(self.starts))
+        if row.get("tables") is not None:
+            self.tables[self.counts > 1] = np.frombuffer(row["tables"], np.int64)
+            self.parent_tables[self.parent_customers() > 1] = np.frombuffer(row["parent_tables"], np.int64)
+
+    def seating(self) -> dict[str, bytes]:
+        """The tables to go on from, without those of single customers, who always have one."""
+        several = {"tables": self.tables[self.counts > 1], "parent_tables": self.parent_tables[self.parent_customers() > 1]}
+        return {name: tables.astype(np.int64).tobytes() for name, tables in several.items()}
 
     def parent_customers(self) -> np.ndarray:
         return np.add.reduceat(self.tables, self.starts)
@@ -179,18 +192,30 @@ class _Bucket:
         self.parent_tables = seat(self.parent_customers().astype(np.int64), base, t.discount, rng)
 
 
-def _totals(pairs: DataFrame, discount: float, strength: float, known: Totals | None, sweep: int, seed: int) -> Totals:
-    """One sweep over all buckets; without ``known`` totals every dish has a single table."""
+def _swept(pairs: DataFrame, totals: Totals, sweep: int, seed: int) -> DataFrame:
+    """``pairs`` with the tables after seating everyone twice more, starting from the tables they have."""
+    names = ["bucket", "hashes", "contexts", "counts", "tables", "parent_tables"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _rows(batches):
+            row = batch.to_pylist()[0]
+            bucket, rng = _Bucket(row, totals), np.random.default_rng([seed, row["bucket"], sweep])
+            for _ in range(2):
+                bucket.sweep(rng)
+            seating = bucket.seating()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *[pa.array([seating[n]]) for n in names[4:]]], names)
+
+    return pairs.mapInArrow(run, "bucket int, " + ", ".join(f"{n} binary" for n in names[1:]))
+
+
+def _totals(pairs: DataFrame, discount: float, strength: float) -> Totals:
+    """The totals over all buckets as they are seated."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(4 + 2 * CONTEXTS)
-        for batch in batches:
+        for batch in _rows(batches):
             for row in batch.to_pylist():
-                bucket = _Bucket(row, known)
-                if known:
-                    rng = np.random.default_rng([seed, row["bucket"], sweep])
-                    for _ in range(2):
-                        bucket.sweep(rng)
+                bucket = _Bucket(row, None)
                 customers, tables = (np.bincount(bucket.contexts, w, CONTEXTS) for w in (bucket.counts, bucket.tables))
                 shared = [bucket.counts.sum(), len(bucket.starts), bucket.tables.sum(), bucket.parent_tables.sum()]
                 sums += np.concatenate([shared, customers, tables])
@@ -209,7 +234,7 @@ def _predictions(pairs: DataFrame, totals: Totals, samples: int, seed: int) -> D
     """Per bucket: ``words``, their count and parent probability, and what seen pairs have beyond it, averaged over samples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _rows(batches):
             for row in batch.to_pylist():
                 bucket, rng = _Bucket(row, totals), np.random.default_rng([seed, row["bucket"], 1 << 20])
                 parent, seated = np.zeros(len(bucket.starts)), np.zeros(len(bucket.hashes))
@@ -301,9 +326,10 @@ def score_documents(
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // BUCKET_BYTES))
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     pairs = work.store(count_pairs(training.select(text), buckets), "pairs")
-    totals = _totals(pairs, discount, strength, None, 0, seed)
+    totals = _totals(pairs, discount, strength)
     for sweep in range(1, sweeps + 1):
-        totals = _totals(pairs, discount, strength, totals, sweep, seed)
+        pairs = work.store(_swept(pairs, totals, sweep, seed), f"pairs-{sweep}")
+        totals = _totals(pairs, discount, strength)
     model = work.store(_predictions(pairs, totals, samples, seed), "model")
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(model, max(1, totals.tokens / FREQUENT)))
 

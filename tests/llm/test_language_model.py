@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from driftwatch.llm.pitman_yor import CONTEXTS, Totals, _Bucket, seat, score_documents, tokenise
+from driftwatch.llm.pitman_yor import CONTEXTS, Totals, _Bucket, _swept, _totals, count_pairs, seat, score_documents, tokenise
 
 
 def _words(text):
@@ -74,6 +74,24 @@ def test_tables_follow_the_restaurant():
     assert np.array_equal(seat(np.array([3, 1, 9]), np.zeros(3), 0.5, rng), np.ones(3))
 
 
+def test_a_sweep_goes_on_from_the_last_seating(spark):
+    texts = spark.createDataFrame([("a b a c a b d " * 40,), ("c a b " * 30,)], "text string")
+    pairs = count_pairs(texts, 2)
+    first = _totals(pairs, 0.5, 1.0)
+    swept = _swept(pairs, first, 1, 7).localCheckpoint()
+    rows = {r.bucket: r.asDict() for r in swept.collect()}
+    after = _totals(swept, 0.5, 1.0)
+    assert after.tokens == first.tokens and after.parent_customers > first.parent_customers
+    assert after.parent_customers == sum(_Bucket(row, after).tables.sum() for row in rows.values())
+    # The second sweep of a bucket equals two more seatings of the tables that the first one left.
+    for row in _swept(swept, after, 2, 7).collect():
+        bucket, rng = _Bucket(rows[row.bucket], after), np.random.default_rng([7, row.bucket, 2])
+        assert bucket.seating() == {n: rows[row.bucket][n] for n in ("tables", "parent_tables")}
+        for _ in range(2):
+            bucket.sweep(rng)
+        assert bucket.seating() == {"tables": row.tables, "parent_tables": row.parent_tables}
+
+
 def test_held_out_text_is_more_likely_than_under_the_baseline(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     left_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
