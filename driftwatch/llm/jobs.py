@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from driftwatch.llm.chat_format import format_conversations, read_conversations
 from driftwatch.llm.exact_dedup import exact_duplicates
+from driftwatch.llm.fill_middle import fill_in_middle, original_text
+from driftwatch.llm.line_dedup import drop_shared_lines
 from driftwatch.llm.mixing import cyclic_weights, mix_sources
 from driftwatch.llm.pitman_yor import score_documents
 from driftwatch.llm.quality_classifier import held_out, score_quality, train_quality_model
@@ -16,6 +18,7 @@ from driftwatch.llm.quality_rules import judge_quality
 from driftwatch.llm.sentencepiece_scan import decode_ids, encode_texts
 from driftwatch.llm.simhash import simhash_groups
 from driftwatch.llm.token_store import read_tokens, write_tokens
+from driftwatch.llm.vector_clusters import centroid_table, cluster_vectors
 from driftwatch.llm.warc import read_archives, write_archives
 from driftwatch.llm.workspace import text_key
 from driftwatch.sources.tables import read_table
@@ -104,3 +107,31 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     left_out = held_out(F.col("doc_id"), folds=7, fold=2)
     scores = score_documents(docs, docs.where(~left_out))
     return scores.select("doc_id", left_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the embeddings after five rounds, with the distances within them."""
+    vectors = read_table(spark, folder, "embeddings")
+    assigned, centroids = cluster_vectors(vectors, k=40, rounds=5, dims=64, scale=256, seed=2)
+    digest = F.sha2(F.array_join(F.col("components").cast("array<string>"), ","), 256)
+    names = centroid_table(vectors, centroids).select("cluster", digest.alias("centroid_sha256"))
+    return assigned.join(F.broadcast(names), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more documents have."""
+    kept = drop_shared_lines(read_table(spark, folder, "documents"), min_documents=10, min_chars=1)
+    digest = F.sha2(F.coalesce("row.text", F.lit("")), 256)
+    return kept.select("row.doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents cut in three for filling in the middle, and whether the texts can be restored."""
+    made = fill_in_middle(read_table(spark, folder, "documents"), rate=50, suffix_first_rate=80, seed=42)
+    restored = original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
