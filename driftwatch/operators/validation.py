@@ -1,11 +1,12 @@
 """Model fitting, out-of-fold validation, metrics and daily predictions.
 
-Every campaign gets its own model.  Validation fits one forest per fold; the
-folds of a campaign are dealt into blocks and each (campaign, block) is one
-grouped pandas task holding that campaign's training rows, so the many small
-fits run in parallel across executors instead of in a driver loop.  A
-campaign's training set is bounded by its survey sheet (at most seven labels
-per sensor file plus the reference rows), so one task can hold it.
+Every campaign gets its own model.  A training row travels as one packed row of
+features.  Validation fits one forest per fold; a campaign's folds are dealt
+into blocks and each (campaign, block) is one grouped pandas task holding the
+campaign's training rows.  The final forest is grown in blocks of trees, each by
+a task of its own, and stored as one row per block.  A campaign's training set is
+bounded by its survey sheet (at most seven labels per sensor file plus the
+reference rows), so one task can hold it.
 
 Metrics, the mean baseline and the plot table are plain Spark aggregates.
 """
@@ -19,31 +20,53 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.operators.forest import fit_imputed_forest, pack_model, predict_imputed, unpack_model, wide_matrix
+from driftwatch.operators.forest import Inputs, Table, fit_forest, fit_trees, pack_model, predict, unpack_model
 from driftwatch.profiles import MIN_VALIDATION_ROWS, ForestParams
 
 OUT_OF_FOLD_SCHEMA = "campaign string, row_key string, fold int, cv_predicted_cm double"
-MODEL_SCHEMA = "campaign string, model binary"
+MODEL_SCHEMA = "campaign string, block int, n_trees int, model binary"
 SCORE_SCHEMA = "campaign string, row_key string, prediction double"
 VALIDATION_COLUMNS = ("campaign", "site_id", "date", "true_snow_depth_cm", "source_file", "cv_predicted_cm")
 
 # Upper bound on parallel tasks per campaign during validation.
-DEFAULT_BLOCKS_PER_CAMPAIGN = 32
+DEFAULT_BLOCKS_PER_CAMPAIGN = 256
+
+# Trees of the final forest that one task grows.
+TREES_PER_BLOCK = 20
 
 # File days that one task scores with a campaign's model.
 DAYS_PER_BLOCK = 2000
 
 
-def _task_slots(df: DataFrame) -> int:
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal groups that are small to ship but long to compute over many tasks.
+
+    Adaptive execution does not coalesce an explicit number of partitions.
+    With several times as many as can run at once, few groups share a task.
+    """
     spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(8 * slots, *keys).groupBy(*keys)
 
 
-def _labelled_long(rows: DataFrame, features: DataFrame) -> DataFrame:
-    """Training rows with their long features; rows without any feature keep one null entry."""
-    return rows.select("campaign", "row_key", F.col("true_snow_depth_cm").alias("label")).join(
-        features.select("campaign", "row_key", "feature", "value"), ["campaign", "row_key"], "left"
+def pack_features(features: DataFrame) -> DataFrame:
+    """(campaign, row_key, names, values): the features of a row that have a value, as two arrays."""
+    known = features.where(F.col("value").isNotNull()).groupBy("campaign", "row_key").agg(
+        F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("entries")
     )
+    return known.select("campaign", "row_key", F.col("entries.feature").alias("names"), F.col("entries.value").alias("values"))
+
+
+def _with_packed(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Add ``names`` and ``values`` to rows; both are empty for rows without features."""
+    joined = rows.join(pack_features(features), ["campaign", "row_key"], "left")
+    return joined.withColumn("names", F.coalesce("names", F.array().cast("array<string>"))).withColumn(
+        "values", F.coalesce("values", F.array().cast("array<double>"))
+    )
+
+
+def _training_rows(rows: DataFrame, features: DataFrame) -> DataFrame:
+    return _with_packed(rows.select("campaign", "row_key", F.col("true_snow_depth_cm").alias("label")), features)
 
 
 def leave_one_out_folds(rows: DataFrame) -> DataFrame:
@@ -86,62 +109,54 @@ def out_of_fold_predictions(
     and gaps are filled with that fold's training medians.  Predictions are
     not floored.
     """
-    n_folds = folds.groupBy("campaign").agg(F.max("fold").alias("max_fold"))
-    n_blocks = F.least(F.col("max_fold") + 1, F.lit(blocks_per_campaign))
-    blocked = folds.join(n_folds, "campaign").select(
-        "campaign", "row_key", "fold", (F.col("fold") % n_blocks).cast("int").alias("fold_block"),
-        n_blocks.cast("int").alias("n_blocks"),
-    )
-    block_ids = blocked.select("campaign", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")).distinct()
-    data = _labelled_long(rows, features).join(blocked.drop("n_blocks"), ["campaign", "row_key"]).join(block_ids, "campaign")
+    n_folds = folds.groupBy("campaign").agg((F.max("fold") + 1).alias("n_folds"))
+    n_blocks = F.least("n_folds", F.lit(blocks_per_campaign))
+    blocks = n_folds.select("campaign", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), n_blocks.alias("n_blocks"))
+    data = _training_rows(rows, features).join(folds, ["campaign", "row_key"]).join(blocks, "campaign")
     n_trees, max_depth, seed = params.n_trees, params.max_depth, params.seed
 
     def fit_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = pdf.drop_duplicates("row_key").set_index("row_key")[["fold", "fold_block", "label"]]
         # Bootstrap draws go by position, so rows are put in a fixed order first.
-        keys = keys.sort_index()
-        wide = wide_matrix(pdf[pdf["feature"].notna()], "row_key", keys.index)
-        block = int(pdf["block"].iloc[0])
-        out = []
-        for fold in sorted(keys.loc[keys["fold_block"] == block, "fold"].unique()):
-            held = (keys["fold"] == fold).to_numpy()
-            if held.all():
-                continue
-            forest, cols, med = fit_imputed_forest(
-                wide.loc[~held], keys["label"].to_numpy()[~held], n_trees, max_depth, seed
-            )
-            pred = predict_imputed(forest, cols, med, wide.loc[held])
-            out.append(pd.DataFrame({
-                "campaign": pdf["campaign"].iloc[0], "row_key": keys.index[held],
-                "fold": np.int32(fold), "cv_predicted_cm": pred,
-            }))
-        if not out:
-            return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                                 (("campaign", "object"), ("row_key", "object"), ("fold", "int32"), ("cv_predicted_cm", "float64"))})
-        return pd.concat(out, ignore_index=True)
-
-    # The shuffled input is tiny while each task is compute-heavy: spread the blocks over an
-    # explicit number of partitions, which adaptive execution does not coalesce.
-    spread = data.repartition(_task_slots(data), "campaign", "block")
-    return spread.groupBy("campaign", "block").applyInPandas(fit_block, OUT_OF_FOLD_SCHEMA)
+        pdf = pdf.sort_values("row_key", ignore_index=True)
+        table, label, fold = Table.of(pdf["names"], pdf["values"]), pdf["label"].to_numpy(), pdf["fold"].to_numpy()
+        predicted = np.full(len(pdf), np.nan)
+        for number in range(int(pdf["block"][0]), int(fold.max()) + 1, int(pdf["n_blocks"][0])):
+            held = fold == number
+            if held.any() and not held.all():
+                train = Table(table.names, table.values[~held])
+                inputs = Inputs.learn(train)
+                forest = fit_forest(inputs.matrix(train), label[~held], n_trees, max_depth, seed)
+                predicted[held] = predict(forest, inputs.matrix(Table(table.names, table.values[held])))
+        pdf["cv_predicted_cm"] = predicted
+        return pdf.loc[~np.isnan(predicted), ["campaign", "row_key", "fold", "cv_predicted_cm"]]
+
+    return _spread(data, "campaign", "block").applyInPandas(fit_block, OUT_OF_FOLD_SCHEMA)
 
 
 def with_row_details(predictions: DataFrame, rows: DataFrame) -> DataFrame:
     return predictions.join(rows, ["campaign", "row_key"]).select(*VALIDATION_COLUMNS, "fold")
 
 
-def fit_models(rows: DataFrame, features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
-    """``campaign``, ``model``: one packed forest per campaign, fitted on all its training rows."""
+def fit_models(
+    rows: DataFrame, features: DataFrame, params: ForestParams = ForestParams(), trees_per_block: int = TREES_PER_BLOCK
+) -> DataFrame:
+    """One packed forest per campaign, fitted on all its training rows, in rows of ``trees_per_block`` trees.
+
+    Columns: ``campaign``, ``block``, ``n_trees`` and ``model``.  Each block is
+    grown by a task of its own; the trees are the same for every block size.
+    """
     n_trees, max_depth, seed = params.n_trees, params.max_depth, params.seed
 
-    def fit_campaign(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = pdf.drop_duplicates("row_key").set_index("row_key")["label"].sort_index()
-        wide = wide_matrix(pdf[pdf["feature"].notna()], "row_key", keys.index)
-        model = pack_model(*fit_imputed_forest(wide, keys.to_numpy(), n_trees, max_depth, seed))
-        return pd.DataFrame({"campaign": [pdf["campaign"].iloc[0]], "model": [model]})
+    def fit_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("row_key", ignore_index=True)
+        table, block = Table.of(pdf["names"], pdf["values"]), int(pdf["block"][0])
+        inputs = Inputs.learn(table)
+        trees = range(block * trees_per_block, min((block + 1) * trees_per_block, n_trees))
+        forest = fit_trees(inputs.matrix(table), pdf["label"].to_numpy(), trees, max_depth, seed)
+        return pd.DataFrame({"campaign": pdf["campaign"][:1], "block": block, "n_trees": len(trees), "model": [pack_model(forest, inputs)]})
 
-    train = _labelled_long(rows, features)
-    return train.repartition(_task_slots(train), "campaign").groupBy("campaign").applyInPandas(fit_campaign, MODEL_SCHEMA)
+    blocks = F.explode(F.sequence(F.lit(0), F.lit((n_trees - 1) // trees_per_block))).alias("block")
+    return _spread(_training_rows(rows, features).select("*", blocks), "campaign", "block").applyInPandas(fit_block, MODEL_SCHEMA)
 
 
 def score_days(
@@ -153,25 +168,21 @@ def score_days(
     features that the model does not know are ignored.
     """
     blocks = score_keys.groupBy("campaign").agg(F.ceil(F.count(F.lit(1)) / days_per_block).alias("n_blocks"))
-    keys = score_keys.select("campaign", "row_key").join(blocks, "campaign")
-    keys = keys.select("campaign", "row_key", F.pmod(F.xxhash64("row_key"), "n_blocks").alias("block"))
-    days = keys.join(score_features.select("campaign", "row_key", "feature", "value"), ["campaign", "row_key"], "left")
+    keys = score_keys.select("campaign", "row_key").distinct().join(blocks, "campaign")
+    keys = keys.select("campaign", "row_key", F.pmod(F.xxhash64("row_key"), "n_blocks").alias("day_block"))
     copies = models.join(blocks, "campaign").select(
-        "campaign", "model", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block")
+        "campaign", "block", "model", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("day_block")
     )
 
-    def score_block(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(pdf["row_key"].drop_duplicates()) if len(model) else pd.Index([], dtype="object")
-        if index.empty:
-            return pd.DataFrame({"campaign": pd.Series(dtype="object"), "row_key": pd.Series(dtype="object"),
-                                 "prediction": pd.Series(dtype="float64")})
-        forest, cols, med = unpack_model(model["model"].iloc[0])
-        wide = wide_matrix(pdf[pdf["feature"].notna() & pdf["feature"].isin(cols)], "row_key", index)
-        return pd.DataFrame({"campaign": pdf["campaign"].iloc[0], "row_key": index,
-                             "prediction": predict_imputed(forest, cols, med, wide)})
+    def score_block(days: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if days.empty or model.empty:
+            return pd.DataFrame({c: pd.Series(dtype=t) for c, t in (("campaign", object), ("row_key", object), ("prediction", float))})
+        packed = model.sort_values("block")["model"]
+        X = unpack_model(packed.iloc[0])[1].matrix(Table.of(days["names"], days["values"]))
+        return days[["campaign", "row_key"]].assign(prediction=predict((unpack_model(block)[0] for block in packed), X))
 
-    by_block = days.groupBy("campaign", "block")
-    return by_block.cogroup(copies.groupBy("campaign", "block")).applyInPandas(score_block, SCORE_SCHEMA)
+    by_block = _with_packed(keys, score_features).groupBy("campaign", "day_block")
+    return by_block.cogroup(copies.groupBy("campaign", "day_block")).applyInPandas(score_block, SCORE_SCHEMA)
 
 
 def feature_importance(models: DataFrame) -> DataFrame:
@@ -180,10 +191,11 @@ def feature_importance(models: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for campaign, model in zip(batch["campaign"], batch["model"]):
-                forest, cols, _ = unpack_model(model)
-                yield pd.DataFrame({"campaign": campaign, "feature": cols, "reduction": forest.reduction[: len(cols)]})
+                forest, inputs = unpack_model(model)
+                yield pd.DataFrame({"campaign": campaign, "feature": inputs.names, "reduction": forest.reduction[: len(inputs.names)]})
 
     reductions = models.mapInPandas(unpack, "campaign string, feature string, reduction double")
+    reductions = reductions.groupBy("campaign", "feature").agg(F.sum("reduction").alias("reduction"))
     total = F.sum("reduction").over(Window.partitionBy("campaign"))
     share = F.when(total > 0, F.col("reduction") / total).otherwise(0.0)
     return reductions.select("campaign", "feature", share.alias("importance"))

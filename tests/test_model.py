@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from driftwatch.operators import validation as val
-from driftwatch.operators.forest import fit_forest
+from driftwatch.operators import forest as forests
+from driftwatch.operators.forest import fit_forest, fit_trees, predict
 
 ROWS_SCHEMA = "campaign string, row_key string, site_id bigint, date date, true_snow_depth_cm double, source_file string"
 
@@ -85,13 +86,12 @@ def test_forest_fits_signal_and_stays_in_label_range():
     rng = np.random.default_rng(1)
     X = rng.normal(size=(120, 6))
     y = 3 * X[:, 0] + rng.normal(scale=0.1, size=120)
-    forest = fit_forest(X, y, n_trees=300, max_depth=8, seed=42)
     Xt = rng.normal(size=(200, 6))
-    pred = forest.predict(Xt)
+    pred = predict(fit_forest(X, y, n_trees=300, max_depth=8, seed=42), Xt)
     assert pred.min() >= y.min() and pred.max() <= y.max()
     yt = 3 * Xt[:, 0]
     assert 1 - ((yt - pred) ** 2).sum() / ((yt - yt.mean()) ** 2).sum() > 0.8
-    assert np.array_equal(pred, fit_forest(X, y, 300, 8, 42).predict(Xt))
+    assert np.array_equal(pred, predict(fit_forest(X, y, 300, 8, 42), Xt))
 
 
 def test_forest_does_not_depend_on_row_order_or_partitions(spark):
@@ -108,7 +108,7 @@ def test_forest_does_not_depend_on_row_order_or_partitions(spark):
 
 def test_predictions_stay_within_the_labels():
     X = np.random.default_rng(1).normal(size=(20, 3))
-    assert (fit_forest(X, np.full(20, 0.1)).predict(X) == 0.1).all()
+    assert (predict(fit_forest(X, np.full(20, 0.1)), X) == 0.1).all()
 
 
 def test_days_are_scored_in_blocks(spark):
@@ -122,3 +122,68 @@ def test_days_are_scored_in_blocks(spark):
     keys = keys.unionByName(spark.createDataFrame([("c2", "r0")], keys.schema))
     one, many = (sorted(tuple(r) for r in val.score_days(models, odd, keys, n).collect()) for n in (1000, 3))
     assert one == many and len(one) == 40 and {r[0] for r in one} == {"c1"}
+
+
+def _plain_tree(X, y, w, depth):
+    """One tree by plain recursion: a value, or (feature, threshold, left, right)."""
+    mean = (w * y).sum() / w.sum()
+    if depth == 0 or len(set(y)) < 2:
+        return mean
+    best = None
+    for f in range(X.shape[1]):
+        levels = np.unique(X[:, f])
+        for low, high in zip(levels, levels[1:]):
+            left = X[:, f] <= low
+            error = sum((w[s] * (y[s] - (w[s] * y[s]).sum() / w[s].sum()) ** 2).sum() for s in (left, ~left))
+            if best is None or error < best[0] - 1e-9:
+                best = error, f, (low + high) / 2, left
+    if best is None:
+        return mean
+    _, f, cut, left = best
+    return f, cut, _plain_tree(X[left], y[left], w[left], depth - 1), _plain_tree(X[~left], y[~left], w[~left], depth - 1)
+
+
+def test_trees_match_plain_recursion():
+    rng = np.random.default_rng(8)
+    X, y, n_trees = rng.normal(size=(30, 3)), rng.integers(-5000, 5000, size=30).astype(float), 20
+    # Whole numbers around zero have exact sums, so that features splitting alike tie in both versions.
+    y[0] -= y.sum()
+    draws, expected = np.random.default_rng(5).integers(0, 30, size=(n_trees, 30)), np.zeros(30)
+    for draw in draws:
+        w = np.bincount(draw, minlength=30).astype(float)
+        tree = _plain_tree(X[w > 0], y[w > 0], w[w > 0], 3)
+        for i, x in enumerate(X):
+            node = tree
+            while isinstance(node, tuple):
+                node = node[3] if x[node[0]] > node[1] else node[2]
+            expected[i] += node / n_trees
+    assert np.allclose(predict(fit_forest(X, y, n_trees, 3, 5), X), expected)
+
+
+def test_blocks_of_trees_are_the_same_forest(monkeypatch):
+    rng = np.random.default_rng(2)
+    X, y = rng.normal(size=(40, 5)).round(1), rng.normal(size=40)
+    whole = fit_trees(X, y, range(50), 6, 1)
+    for cells in (1, 3 * X.size, 1 << 30):
+        monkeypatch.setattr(forests, "BLOCK_CELLS", cells)
+        blocks = list(fit_forest(X, y, 50, 6, 1))
+        # What a block needs does not grow with the number of trees in the forest.
+        assert max(len(b.feature) for b in blocks) == min(50, max(1, cells // X.size))
+        for part in ("feature", "threshold", "value"):
+            assert np.array_equal(np.concatenate([getattr(b, part) for b in blocks]), getattr(whole, part))
+        assert np.array_equal(predict(blocks, X), predict([whole], X))
+
+
+def test_one_campaign_is_fitted_by_several_tasks(spark):
+    labels = [3, 9, 27, 14, 50, 8, 31]
+    rows, feats = _rows(spark, labels), _features(spark, len(labels))
+    scores = []
+    for trees in (300, 45, 7):
+        models = val.fit_models(rows, feats, trees_per_block=trees).withColumn("task", F.spark_partition_id()).cache()
+        assert models.agg(F.sum("n_trees")).first()[0] == 300 and models.count() == -(-300 // trees)
+        assert trees == 300 or models.select("task").distinct().count() > 3
+        scores.append(sorted(tuple(r) for r in val.score_days(models.drop("task"), feats, rows).collect()))
+        shares = val.feature_importance(models.drop("task")).agg(F.sum("importance")).first()[0]
+        assert abs(shares - 1) < 1e-9
+        models.unpersist()
+    assert scores[0] == scores[1] == scores[2] and len(scores[0]) == len(labels)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from driftwatch.operators import validation as val
-from driftwatch.operators.forest import fit_forest
+from driftwatch.operators.forest import fit_trees
 from driftwatch.operators.prediction_reports import (
     campaign_prediction_summary,
     recorded_depth_comparison,
@@ -71,6 +71,6 @@ def test_importance_follows_the_feature_that_splits(spark):
 
 
 def test_reduction_of_one_split_is_exact():
-    forest = fit_forest(np.array([[0.0], [1.0]]), np.array([0.0, 10.0]), n_trees=200, max_depth=1)
+    forest = fit_trees(np.array([[0.0], [1.0]]), np.array([0.0, 10.0]), range(200), max_depth=1)
     # Two draws of two rows: half of the trees hold both rows once and reduce 50 to 0.
     assert forest.reduction[0] == pytest.approx(50 * (forest.feature[:, 0] == 0).sum())
