@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Accepted reading timestamps: ISO date and time with a space or ``T``, with an
 # optional ``Z`` or ``+HH:MM``/``-HH:MM`` suffix; or month-first ``MM/DD/YYYY HH:MM``.
-ISO_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
-US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+ISO_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 # Accepted survey dates: ``M/D/YYYY`` (one or two digit month and day) or ``YYYY-MM-DD``.
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Header fields ending in this suffix are temperature probes named by height.
 PROBE_SUFFIX = " m"
@@ -55,6 +55,11 @@ def is_bad_cell(c: Column) -> Column:
     return ~is_missing_cell(c) & ~is_decimal(c)
 
 
+def number_or_nan(c: Column) -> Column:
+    """A cell as a number: null for a missing one, NaN for text that is neither."""
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double")).when(~is_missing_cell(c), F.lit(float("nan")))
+
+
 def base_name(path: Column) -> Column:
     """The part of a path after its last ``/``."""
     return F.regexp_extract(path, r"([^/]*)$", 1)

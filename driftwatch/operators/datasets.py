@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from driftwatch.operators import audit as audit_ops
 from driftwatch.operators import features as feature_ops
 from driftwatch.operators.files import AUX_ROLE, SENSOR_ROLE, file_catalog, lines_per_file
-from driftwatch.operators.readings import daily_summary, ok_days, parsed_lines
+from driftwatch.operators.readings import daily_summary, ok_days
 from driftwatch.operators.survey import reference_labels, survey_labels
 from driftwatch.profiles import AUX_SITE_ID, AUX_SOURCE, BASIC, EXTENDED, MIN_VALIDATION_ROWS, Profile
 from driftwatch.sources.tables import SensorTables
@@ -54,7 +54,7 @@ class ProfileData:
     @cached_property
     def summary(self) -> DataFrame:
         roles = (SENSOR_ROLE, AUX_ROLE) if self.profile.auxiliary_rows else (SENSOR_ROLE,)
-        summary = daily_summary(parsed_lines(self.catalog, self.tables.lines, roles=roles), self.profile)
+        summary = daily_summary(self.catalog, self.tables.lines, self.profile, roles)
         # Audits, day lists and features all read this aggregate; keep one copy (spilling
         # to disk as needed, recomputed from lineage if an executor is lost).
         return self._keep(summary)
@@ -63,11 +63,13 @@ class ProfileData:
     def labels(self) -> DataFrame:
         return survey_labels(self.tables.survey)
 
+    @cached_property
+    def line_counts(self) -> DataFrame:
+        return lines_per_file(self.tables.lines)
+
     @cached_property
     def audit(self) -> DataFrame:
-        return audit_ops.file_audit(
-            self.catalog, lines_per_file(self.tables.lines), self.summary, self.labels, self.profile
-        )
+        return audit_ops.file_audit(self.catalog, self.line_counts, self.summary, self.labels, self.profile)
 
     @cached_property
     def aux_status(self) -> DataFrame:

@@ -40,16 +40,17 @@ def file_catalog(files: DataFrame) -> DataFrame:
     """Sensor and auxiliary files with their parsed headers.
 
     Columns: campaign, path, source_file, role, header, n_lines-free metadata:
-    has_timestamp, ts_pos (1-based), probes (array of pos, probe, height in
-    header order), n_probes, bad_heights, heights_ok, pairs (height-ordered
-    adjacent probes with their positions and feature name), site_key, site_id.
+    has_timestamp, ts_pos (1-based), probes (array of pos, probe, height and
+    at, its place from 0, in header order), n_probes, bad_heights, heights_ok,
+    pairs (height-ordered adjacent probes with their places and feature name),
+    site_key, site_id.
     """
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     fields = F.transform(header, lambda name, i: F.struct((i + 1).alias("pos"), name.alias("name")))
     probes = F.transform(
         F.filter(fields, lambda f: f["name"].endswith(PROBE_SUFFIX)),
-        lambda f: F.struct(
-            f["pos"].alias("pos"), f["name"].alias("probe"), probe_height(f["name"]).alias("height")
+        lambda f, i: F.struct(
+            f["pos"].alias("pos"), f["name"].alias("probe"), probe_height(f["name"]).alias("height"), i.alias("at")
         ),
     )
     out = (
@@ -66,7 +67,7 @@ def file_catalog(files: DataFrame) -> DataFrame:
     )
     # Height order, equal heights kept in header order; only meaningful when all heights are numeric.
     ordered = F.array_sort(
-        F.transform("probes", lambda p: F.struct(p["height"].alias("height"), p["pos"].alias("pos"), p["probe"].alias("probe")))
+        F.transform("probes", lambda p: F.struct(p["height"].alias("height"), p["at"].alias("at"), p["probe"].alias("probe")))
     )
     n_pairs = F.greatest(F.col("n_probes") - 1, F.lit(0))
     pairs = F.transform(
@@ -77,8 +78,8 @@ def file_catalog(files: DataFrame) -> DataFrame:
             z["hi"]["probe"].alias("upper"),
             z["lo"]["height"].alias("lower_height_m"),
             z["hi"]["height"].alias("upper_height_m"),
-            z["lo"]["pos"].alias("lower_pos"),
-            z["hi"]["pos"].alias("upper_pos"),
+            z["lo"]["at"].alias("lower_at"),
+            z["hi"]["at"].alias("upper_at"),
             F.concat(F.lit("grad_"), z["lo"]["probe"], F.lit("_to_"), z["hi"]["probe"]).alias("feature"),
         ),
     )
@@ -94,7 +95,7 @@ def file_catalog(files: DataFrame) -> DataFrame:
 def pairs_type() -> str:
     return (
         "array<struct<pair_index:int,lower:string,upper:string,lower_height_m:double,"
-        "upper_height_m:double,lower_pos:int,upper_pos:int,feature:string>>"
+        "upper_height_m:double,lower_at:int,upper_at:int,feature:string>>"
     )
 
 

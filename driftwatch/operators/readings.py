@@ -5,11 +5,13 @@ joins the small per-file catalogue on ``path`` (AQE broadcasts it when its
 runtime size allows, else a shuffle join with skew splitting), and then either
 projects per line or aggregates with a map-side partial aggregation.
 
-The daily roll-up (``daily_summary``) explodes each line into one *measure*
-row per probe, per height-adjacent probe pair and one marker row for the line
-itself, and aggregates them in a single ``groupBy`` keyed by file, day and
-measure.  File-level flags (any bad timestamp, any bad cell), day coverage and
-the per-probe and gradient statistics all come from that one aggregate.
+The daily roll-up (``daily_summary``) turns the probe cells of a line into
+numbers once, then explodes the line into one *measure* row per probe, per
+height-adjacent probe pair and one marker row for the line itself, and
+aggregates them in a single ``groupBy`` keyed by file, day and measure.
+File-level flags (any bad timestamp, any bad cell), day coverage and the
+per-probe and gradient statistics all come from that one aggregate.  Summaries
+of different lines can be merged (``merge_summaries``).
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.parsing import (
     is_bad_cell,
-    is_missing_cell,
+    number_or_nan,
     parse_decimal,
     reading_time,
     to_local,
@@ -42,19 +44,23 @@ def parsed_lines(
     lines: DataFrame,
     roles: tuple[str, ...] = (SENSOR_ROLE, AUX_ROLE),
     zone: str = LOCAL_ZONE,
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per data line of files (of ``roles``) whose header has ``timestamp``.
 
+    Keeps the catalogue's ``META_COLUMNS`` and those named in ``more``.
+
     Adds ts_text, status (ok / missing / bad), ts_clock and clock_date (as
     written), ts_utc, ts_local and local_date (instant in ``zone``); times are
     null unless the status is ok.
     """
-    meta = catalog.where(F.col("role").isin(*roles) & F.col("has_timestamp")).select(*META_COLUMNS)
+    meta = catalog.where(F.col("role").isin(*roles) & F.col("has_timestamp")).select(*META_COLUMNS, *more)
     joined = lines.join(meta, "path")
     ts_text = F.get(F.col("cells"), F.col("ts_pos") - 1)
     t = reading_time(ts_text)
     out = joined.select(
-        *[F.col(c) for c in META_COLUMNS],
+        *META_COLUMNS,
+        *more,
         "line_no",
         "cells",
         ts_text.alias("ts_text"),
@@ -99,62 +105,94 @@ def sensor_readings_long(files: DataFrame, lines: DataFrame) -> DataFrame:
     return cells.select("campaign", "path", "source_file", "line_no", "ts_text", "probe", "cell", "temp", "is_bad")
 
 
-def line_measures(parsed: DataFrame, day: Column, with_pairs: bool) -> DataFrame:
-    """Explode each line into a marker row, one row per probe and (optionally) one per probe pair."""
-    null_s = F.lit(None).cast("string")
-    null_d = F.lit(None).cast("double")
-    marker = F.array(F.struct(F.lit("line").alias("kind"), F.lit("").alias("measure"), null_d.alias("height"),
-                              null_s.alias("a"), null_s.alias("b")))
-    probe_items = F.transform(
-        "probes",
-        lambda p: F.struct(F.lit("probe").alias("kind"), p["probe"].alias("measure"), p["height"].alias("height"),
-                           F.get(F.col("cells"), p["pos"] - 1).alias("a"), null_s.alias("b")),
-    )
-    items = [marker, probe_items]
-    if with_pairs:
-        items.append(F.transform(
-            "pairs",
-            lambda q: F.struct(F.lit("pair").alias("kind"), q["feature"].alias("measure"), null_d.alias("height"),
-                               F.get(F.col("cells"), q["lower_pos"] - 1).alias("a"),
-                               F.get(F.col("cells"), q["upper_pos"] - 1).alias("b")),
-        ))
-    rows = parsed.select(
-        "campaign", "path", "source_file", "role", "status", "ts_utc", "ts_local",
-        F.when(F.col("status") == "ok", day).alias("day"),
-        F.when(F.col("status") == "ok", F.col("ts_local")).alias("day_time"),
-        F.inline(F.concat(*items)),
-    )
-    a_val = parse_decimal(F.col("a"))
-    value = F.when(F.col("kind") == "probe", a_val).when(F.col("kind") == "pair", parse_decimal(F.col("b")) - a_val)
-    return (
-        rows.withColumn("value", value)
-        .withColumn("is_bad", (F.col("kind") == "probe") & is_bad_cell(F.col("a")))
-        .withColumn("is_missing", (F.col("kind") == "probe") & is_missing_cell(F.col("a")))
-    )
+# What a summary row describes, and what it says about it.
+SUMMARY_KEYS = ("path", "day", "kind", "measure", "height")
+SUMMARY_SCHEMA = (
+    "campaign string, path string, source_file string, role string, day date, kind string, measure string, height double, "
+    "n_rows long, n_values long, t_mean double, t_min double, t_max double, t_var double, n_bad long, n_missing long, "
+    "n_ts_bad long, first_local timestamp_ntz, last_local timestamp_ntz"
+)
+SUMMARY_COLUMNS = tuple(field.split()[0] for field in SUMMARY_SCHEMA.split(", "))
 
 
-def daily_summary(parsed: DataFrame, profile: Profile = EXTENDED) -> DataFrame:
-    """One aggregate over all lines: per (file, day, measure) counts and statistics.
+def _measures(catalog: DataFrame) -> DataFrame:
+    """What each number of a line stands for: the line itself, then its probes, then its probe pairs.
+
+    ``places`` is null unless measures repeat, because columns of one name are
+    one measure; then it holds the first place of each.
+    """
+    no_height = F.lit(None).cast("double").alias("height")
+    line = F.array(F.struct(F.lit("line").alias("kind"), F.lit("").alias("measure"), no_height))
+    probes = F.transform("probes", lambda p: F.struct(F.lit("probe").alias("kind"), p["probe"].alias("measure"), p["height"].alias("height")))
+    pairs = F.transform("pairs", lambda q: F.struct(F.lit("pair").alias("kind"), q["feature"].alias("measure"), no_height))
+    named = catalog.select("campaign", "path", "source_file", "role", F.concat(line, probes, pairs).alias("measures"))
+    places = F.transform("measures", lambda m: (F.array_position("measures", m) - 1).cast("int"))
+    return named.withColumn("places", F.when(F.size(F.array_distinct("measures")) < F.size("measures"), places))
+
+
+def daily_summary(
+    catalog: DataFrame, lines: DataFrame, profile: Profile = EXTENDED, roles: tuple[str, ...] = (SENSOR_ROLE, AUX_ROLE)
+) -> DataFrame:
+    """One aggregate over all lines: per (file, day, measure) counts and statistics, as in ``SUMMARY_SCHEMA``.
 
     ``day`` is the local date (extended) or clock date (basic) of status-ok
     lines and null for the others, so bad-timestamp and blank-timestamp lines
     still count toward the file's bad-cell and bad-timestamp totals.
     """
-    day = F.col(profile.day_column)
-    m = line_measures(parsed, day, with_pairs=profile.variance_and_gradients)
-    return m.groupBy("campaign", "path", "source_file", "role", "day", "kind", "measure", "height").agg(
+    measures = _measures(catalog)
+    parsed = parsed_lines(catalog.join(measures.select("path", "places"), "path"), lines, roles=roles, more=("places",))
+    ok = F.col("status") == "ok"
+    read = parsed.select(
+        "path", F.when(ok, F.col(profile.day_column)).alias("day"), F.when(ok, F.col("ts_local")).alias("day_time"),
+        (F.col("status") == "bad").alias("ts_bad"), "places", "pairs",
+        F.transform("probes", lambda p: number_or_nan(F.get(F.col("cells"), p["pos"] - 1))).alias("numbers"),
+    )
+    items = [F.array(F.lit(None).cast("double")), F.col("numbers")]
+    if profile.variance_and_gradients:
+        items.append(F.transform("pairs", lambda q: F.get("numbers", q["upper_at"]) - F.get("numbers", q["lower_at"])))
+    rows = read.select("path", "day", "day_time", "ts_bad", "places", F.posexplode(F.concat(*items)).alias("place", "number"))
+    value = F.when(~F.isnan("number"), F.col("number"))
+    rows = rows.select(
+        "path", "day", "day_time", "ts_bad", F.coalesce(F.get("places", "place"), "place").alias("place"),
+        value.alias("value"), F.isnan("number").alias("is_nan"),
+    )
+    summary = rows.groupBy("path", "day", "place").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("value").alias("n_values"),
         F.avg("value").alias("t_mean"),
         F.min("value").alias("t_min"),
         F.max("value").alias("t_max"),
         F.var_samp("value").alias("t_var"),
-        F.count_if(F.col("is_bad")).alias("n_bad"),
-        F.count_if(F.col("is_missing")).alias("n_missing"),
-        F.count_if(F.col("status") == "bad").alias("n_ts_bad"),
+        F.count_if("is_nan").alias("n_nan"),
+        F.count_if("ts_bad").alias("n_ts_bad"),
         F.min("day_time").alias("first_local"),
         F.max("day_time").alias("last_local"),
     )
+    names = measures.select("campaign", "path", "source_file", "role", F.posexplode("measures").alias("place", "named"))
+    named = summary.join(names, ["path", "place"]).select("*", "named.*")
+    is_probe = F.col("kind") == "probe"
+    named = named.withColumn("n_bad", F.when(is_probe, F.col("n_nan")).otherwise(0))
+    named = named.withColumn("n_missing", F.when(is_probe, F.col("n_rows") - F.col("n_values") - F.col("n_nan")).otherwise(0))
+    return named.select(*SUMMARY_COLUMNS)
+
+
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """One summary from summaries of different lines."""
+    n, mean = F.col("n_values"), F.col("t_mean")
+    merged = parts.groupBy("campaign", "path", "source_file", "role", "day", "kind", "measure", "height").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(n).alias("n_values"),
+        F.sum(n * mean).alias("total"),
+        F.sum(F.coalesce(F.col("t_var") * (n - 1), F.lit(0.0)) + n * mean * mean).alias("squares"),
+        F.min("t_min").alias("t_min"),
+        F.max("t_max").alias("t_max"),
+        *[F.sum(c).alias(c) for c in ("n_bad", "n_missing", "n_ts_bad")],
+        F.min("first_local").alias("first_local"),
+        F.max("last_local").alias("last_local"),
+    )
+    spread = F.greatest(F.col("squares") - F.col("total") * F.col("total") / n, F.lit(0.0))
+    merged = merged.withColumn("t_mean", F.when(n > 0, F.col("total") / n)).withColumn("t_var", F.when(n > 1, spread / (n - 1)))
+    return merged.select(*SUMMARY_COLUMNS)
 
 
 def file_flags(summary: DataFrame) -> DataFrame:
@@ -229,7 +267,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 def reading_coverage_daily(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per sensor file and local day: lines, cells, missing and bad cells, first and last reading."""
     cat = file_catalog(files).where((F.col("role") == SENSOR_ROLE) & (F.col("n_probes") > 0))
-    summary = daily_summary(parsed_lines(cat, lines, roles=(SENSOR_ROLE,)), EXTENDED)
+    summary = daily_summary(cat, lines, EXTENDED, roles=(SENSOR_ROLE,))
     days = summary.where(F.col("day").isNotNull())
     per_day = days.groupBy("campaign", "path", "day").agg(
         F.sum(F.when(F.col("kind") == "line", F.col("n_rows"))).alias("n_lines"),
