@@ -11,6 +11,7 @@ import functools
 import io
 import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ from driftwatch.llm.workspace import Workspace, word_blocks
 PART_KEYS = 1 << 20
 _CACHED_WORDS = 1 << 20
 _READ_BYTES = 8 << 20
+_LETTERS = string.ascii_lowercase
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,29 @@ class WordEncoder:
 
         self._tokenizer, self._type, self._known = Tokenizer.from_str(content), id_type, {}
         self._lowers = '"Lowercase"' in json.dumps(json.loads(content)["normalizer"])
+        # Marks that the tokenizer takes from the end of a word, with their ids; nothing if it changes plain letters.
+        self._marks = {b"": []} if self._pieces(_LETTERS) == [_LETTERS] else {}
+        for mark in string.punctuation if self._marks else "":
+            if self._pieces(_LETTERS + mark) == [_LETTERS, mark]:
+                self._marks[mark.encode()] = self._tokenizer.encode(mark, add_special_tokens=False).ids
+
+    def _pieces(self, word: str) -> list[str]:
+        """What the tokenizer's model gets to see of a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        word = normalizer.normalize_str(word) if normalizer else word
+        return [piece for piece, _ in splitter.pre_tokenize_str(word)] if splitter else [word]
+
+    def _ids(self, words: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        """The ids of each word.  Words of plain letters go to the model alone, at a fourth of the cost of all steps."""
+        tokenize, letters, others = self._tokenizer.model.tokenize, _LETTERS.encode(), []
+        for word in words:
+            mark = word.translate(None, letters)
+            if mark in self._marks and word.endswith(mark) and len(word) > len(mark):
+                yield word, [token.id for token in tokenize(word[: len(word) - len(mark)].decode())] + self._marks[mark]
+            else:
+                others.append(word)
+        encoded = self._tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        yield from ((word, e.ids) for word, e in zip(others, encoded))
 
     def encode(self, data: bytes) -> bytes:
         """The packed ids of a UTF-8 text."""
@@ -67,8 +92,7 @@ class WordEncoder:
             if len(known) + len(new) > _CACHED_WORDS:
                 known.clear()
                 new = list(set(words))
-            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((word, np.array(e.ids, self._type).tobytes()) for word, e in zip(new, encoded))
+            known.update((word, np.array(ids, self._type).tobytes()) for word, ids in self._ids(new))
         return b"".join([known[word] for word in words])
 
 

@@ -4,6 +4,7 @@ import hashlib
 import io
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from driftwatch.llm import chat_format, warc
 from driftwatch.llm.chat_format import choose_windows, format_conversations, parse_window, read_conversations
 from driftwatch.llm.perfect_hash import PerfectHash
-from driftwatch.llm.token_store import find_tokens, read_tokens, write_tokens
+from driftwatch.llm.token_store import WordEncoder, find_tokens, read_tokens, write_tokens
 
 
 def _tokenizer(name):
@@ -127,3 +128,14 @@ def test_perfect_hash_numbers_every_key_once():
         keys = np.random.default_rng(n).integers(0, 2**63, n, dtype=np.uint64)
         keys = np.unique(keys)
         assert np.array_equal(np.sort(PerfectHash.build(keys).numbers(keys)), np.arange(len(keys)))
+
+
+def test_words_have_the_ids_that_the_whole_tokenizer_gives():
+    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    tokenizer, encoder, rng = Tokenizer.from_str(content), WordEncoder(content, "<u4"), random.Random(6)
+    assert len(encoder._marks) > 20
+    words = ["".join(rng.choice("abcdefghij'.,-;é9Z<|") if rng.random() < 0.2 else rng.choice("etaoinshrdlu") for _ in range(rng.randrange(1, 12))) for _ in range(5000)]
+    words += [letters + mark for letters in ("a", "word", "don") for mark in ("", *string.punctuation, "'s", "'t", "..", ",,", "'ll")]
+    for word in words:
+        assert encoder.encode(word.encode()) == np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), word
