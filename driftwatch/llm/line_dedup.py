@@ -28,6 +28,9 @@ from driftwatch.llm.workspace import Workspace, text_key
 # Beyond some 10^9 different lines more of those that occur once are shuffled too.
 FILTER_BITS = 1 << 29
 
+# Bounds the broadcast: at most this many digests of 16 bytes with their first document.
+FREQUENT_LINES = 1 << 14
+
 # Filters are merged in sections of this many bytes.
 _SECTION = 1 << 16
 _SPREAD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -182,8 +185,11 @@ def shared_lines(
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = work.store(rows.mapInArrow(suspects, f"doc_id {kind}, row_key long, digest binary, lines array<int>"), "suspects")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
-    shared = found.groupBy("digest").agg(F.count("*").alias("n"), first).where(F.col("n") >= min_documents)
-    listed = found.join(shared, "digest")
+    shared = work.store(found.groupBy("digest").agg(F.count("*").alias("n"), first).where(F.col("n") >= min_documents), "shared")
+    # The most frequent lines are matched where they are, so that none fills a task with its documents.
+    frequent = F.broadcast(work.store(shared.orderBy(F.desc("n"), "digest").limit(FREQUENT_LINES), "frequent"))
+    rest = found.join(frequent, "digest", "left_anti").join(shared, "digest")
+    listed = found.join(frequent, "digest").unionByName(rest)
     if keep_first:
         is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row_key") == F.col("first.row_key"))
         listed = listed.withColumn("lines", F.when(is_first, F.slice("lines", F.lit(2), F.size("lines"))).otherwise(F.col("lines")))
