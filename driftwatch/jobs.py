@@ -268,7 +268,7 @@ def approx_feature_medians(spark, folder):
 
 
 def imputed_training_features(spark, folder):
-    return _data(spark, folder, EXTENDED).imputed_training_features
+    return _data(spark, folder, EXTENDED).imputed_training_features.drop("true_snow_depth_cm")
 
 
 # -- validation and prediction ----------------------------------------------

@@ -22,7 +22,7 @@ from driftwatch.operators import features as feature_ops
 from driftwatch.operators.files import AUX_ROLE, SENSOR_ROLE, file_catalog, lines_per_file
 from driftwatch.operators.readings import daily_summary, ok_days
 from driftwatch.operators.survey import reference_labels, survey_labels
-from driftwatch.profiles import AUX_SITE_ID, AUX_SOURCE, BASIC, EXTENDED, MIN_VALIDATION_ROWS, Profile
+from driftwatch.profiles import AUX_SITE_ID, AUX_SOURCE, EXTENDED, MIN_VALIDATION_ROWS, Profile
 from driftwatch.sources.tables import SensorTables
 
 SITE_ID_FEATURE = "site_id"
@@ -225,14 +225,6 @@ class ProfileData:
         )
         return no_files.unionByName(no_rows).select(F.lit(self.profile.name).alias("profile"), "campaign", "reason")
 
-    @cached_property
-    def validating_campaigns(self) -> DataFrame:
-        return (
-            self.training_rows.groupBy("campaign")
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .where(F.col("n_rows") >= MIN_VALIDATION_ROWS)
-        )
-
 
 def campaign_run_report(data: ProfileData) -> DataFrame:
     """Per campaign: files listed, accepted and rejected, labels, training rows, sites, validation."""
@@ -281,7 +273,3 @@ def label_overlap_report(data: ProfileData) -> DataFrame:
         "campaign", "slot", "survey_date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_labels", "n_files", "n_files_with_day")],
     )
-
-
-def profile_data(tables: SensorTables, profile_name: str) -> ProfileData:
-    return ProfileData(tables, BASIC if profile_name == "basic" else EXTENDED)

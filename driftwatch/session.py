@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder of its own in the shared checkpoint folder (or the warehouse folder)."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
