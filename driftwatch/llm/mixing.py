@@ -85,6 +85,10 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int = SEED) -> DataFrame:
     return nodes.selectExpr(f"cast(node - {2 ** levels} as int) as shard", "quota")
 
 
+# How far, as a share of it, a source may miss its target so that its last document stays whole.
+TOLERANCE = 0.01
+
+
 def source_targets(sources: DataFrame, max_repeats: float) -> DataFrame:
     """Add ``target`` to ``source_size`` and ``weight``: shares of all words, none above its cap.
 
@@ -134,8 +138,9 @@ def mix_sources(
 
     One row per document: ``doc_id``, ``row_key``, ``size``, ``source_size``,
     ``target``, ``taken`` and ``copies`` (``shard``, ``words`` for each time the
-    document is taken).  All sizes are in words.  At most one document per
-    source is cut, so that the source meets its target to the word.  A null
+    document is taken).  All sizes are in words.  Documents are taken whole.
+    Only where that would miss a source's target by over ``TOLERANCE`` of it,
+    as in a source of very few documents, one document of the source is cut.  A null
     text has no words; a null source is a source; repeated rows are documents
     of their own.  The same input gives the same mix.
     """
@@ -198,7 +203,10 @@ def mix_sources(
     rows = sizes.withColumn("ahead", F.sum("size").over(in_block) - F.col("size"))
     rows = rows.join(dealt, F.col("source").eqNullSafe(F.col("block_source")) & (F.col("block") == F.col("block_no")))
     left = F.col("rest") - F.col("start") - F.col("ahead")
-    rows = rows.withColumn("part", F.greatest(F.lit(0).cast("long"), F.least("size", left)))
+    exact = F.greatest(F.lit(0).cast("long"), F.least("size", left))
+    nearest = F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0)
+    fits = F.abs(nearest - exact) <= TOLERANCE * F.col("target")
+    rows = rows.withColumn("part", F.when(fits, nearest).otherwise(exact))
     copies = F.transform(
         "shards", lambda shard, i: F.struct(shard.alias("shard"), F.when(i < F.col("passes"), F.col("size")).otherwise(F.col("part")).alias("words"))
     )
@@ -207,7 +215,7 @@ def mix_sources(
     return rows.select(
         "doc_id", "row_key", "size", "source_size", "target",
         (F.col("passes") * F.col("size") + F.col("part")).alias("taken"),
-        F.when(left > 0, copies).otherwise(whole).alias("copies"),
+        F.when((left > 0) & ((F.col("part") > 0) | (F.col("size") == 0)), copies).otherwise(whole).alias("copies"),
     )
 
 

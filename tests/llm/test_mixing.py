@@ -49,15 +49,27 @@ def test_mix_meets_targets_and_repeats_agree(spark):
     by_target = {}
     for r in joined:
         assert 0 <= r.taken <= 3 * r["size"] and r.taken == sum(c.words for c in r.copies)
-        by_target.setdefault((r.source_size, round(r.target, 6)), []).append(r.taken)
+        by_target.setdefault((r.source_size, round(r.target, 6)), []).append((r["size"], r.taken))
     assert sorted(by_target) == sorted((sizes[s], round(t, 6)) for s, t in expected.items())
     for (_, target), taken in by_target.items():
-        assert abs(sum(taken) - target) <= 1
+        total = sum(words for _, words in taken)
+        cut = [(size, words % size) for size, words in taken if size and words % size]
+        # Texts stay whole, unless both taking and leaving the last one would miss the target by over a hundredth.
+        assert abs(total - target) <= (1 if cut else 1 + target / 100) and len(cut) <= 1
+        assert all(min(part, size - part) > target / 100 for size, part in cut)
     again = mix_sources(docs.repartition(7), weights, levels=3).collect()
     key = lambda r: (r.doc_id or -1, r.row_key, r.taken, str(r.copies))
     assert sorted(map(key, again)) == sorted(map(key, joined))
 
 
+def test_large_sources_are_mixed_from_whole_texts(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('word ', int(1 + id % 40)) as text", "if(id % 3 = 0, 'a', 'b') as source")
+    plan = mix_sources(docs, cyclic_weights(docs, (5, 2)), levels=2)
+    assert plan.where("size > 0 and taken % size <> 0").count() == 0
+    rows = mixed_documents(docs, plan)
+    assert rows.join(docs, ["doc_id", "text"], "left_anti").count() == 0 and rows.count() > 2000
+
+
 def test_mixed_rows_hold_the_words_taken(spark):
     docs = _docs(spark).where("doc_id <> 7")
     plan = mix_sources(docs, cyclic_weights(docs, (5, 2, 1)), levels=2)
