@@ -37,7 +37,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out documents so that their sources weigh 5, 2 and 1 in turn."""
     mixed = mixed_documents(docs, mix_sources(docs, cyclic_weights(docs, (5, 2, 1))))
-    # The last document taken from a source may have been cut.
+    if "n_chars" not in docs.columns:
+        return mixed
+    # A document of a very small source may have been cut.
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
