@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from driftwatch.llm.workspace import prepared
 
 TARGET_ROLE = "assistant"
-# A conversation is formatted this many turns at a time, which bounds a task's memory.
-BLOCK_TURNS = 4096
+# A conversation is formatted once this many characters wait, which bounds a task's memory and leaves the windows alone.
+BLOCK_CHARS = 1 << 22
 _TURN = re.compile(r"### ((?:[^\\:]|\\.)*+): ((?:[^\\<]|\\.|<(?!/turn>))*+)</turn>\n", re.DOTALL)
 _WINDOW = pa.schema(
     [("window", pa.int64()), ("text", pa.string()), ("n_tokens", pa.int64()), ("n_repeated", pa.int32()),
@@ -47,7 +47,7 @@ def _parts(role: str, text: str) -> tuple[str, str, str]:
 def choose_windows(tokens: list[int], budget: int, history: int, system: int, before: int) -> list[tuple[int, int, int]]:
     """``(first, begin, end)`` of each window: turns from ``first`` repeat, turns from ``begin`` to ``end`` are new.
 
-    ``before`` turns at the start were new in an earlier block.  ``system``
+    ``before`` turns at the start were new in an earlier window.  ``system``
     tokens are kept free.  A turn that exceeds the budget alone gets a window
     of its own, whole and without history.
     """
@@ -82,23 +82,28 @@ class _Conversation:
         self._turns: list[tuple[str, str]] = []
         self._tokens: list[int] = []
         self._system: tuple[tuple[str, str], int] | None = None
-        self._before, self._window = 0, 0
+        self._before, self._window, self._waiting = 0, 0, 0
 
     def add(self, role: str, text: str) -> None:
         self._turns.append((role, text))
+        self._waiting += len(role) + len(text) + 1
 
     def full(self) -> bool:
-        return len(self._turns) - self._before >= BLOCK_TURNS
+        return self._waiting >= BLOCK_CHARS
 
-    def windows(self) -> Iterator[dict]:
+    def windows(self, complete: bool) -> Iterator[dict]:
+        """The windows that no later turn can change; all of them once the conversation is ``complete``."""
+        self._waiting = 0
         self._tokens += self._count(["".join(_parts(*turn)) for turn in self._turns[len(self._tokens) :]])
         starts = self._window == 0 and self._turns[0][0] == "system"
         if starts:
             self._system = (self._turns[0], self._tokens[0])
         system = self._system[1] if self._system else 0
         spans = choose_windows(self._tokens[starts:], self._budget, self._history, system, self._before)
-        if starts and not spans:
-            spans = [(0, 0, 0)]
+        if complete:
+            spans, open_ = spans or [(0, 0, 0)], None
+        else:
+            open_ = spans.pop() if spans else None
         for first, begin, end in spans:
             turns = self._turns[starts + first : starts + end]
             repeated = begin - first
@@ -108,11 +113,11 @@ class _Conversation:
                 repeated += self._window > 0
             yield self._format(turns, repeated, tokens)
             self._window += 1
-        # What the next block may repeat.
-        keep = int(np.searchsorted(np.cumsum(self._tokens[starts:][::-1]), self._history, side="right"))
-        cut = max(int(starts), len(self._turns) - keep)
-        self._turns, self._tokens = self._turns[cut:], self._tokens[cut:]
-        self._before = len(self._turns)
+        if open_ and spans:
+            # The open window goes on with the turns it has, repeated ones included.
+            first, begin, _ = open_
+            self._turns, self._tokens = self._turns[starts + first :], self._tokens[starts + first :]
+            self._before = begin - first
 
     def _format(self, turns: list[tuple[str, str]], repeated: int, tokens: int) -> dict:
         text, at, loss = [], 0, []
@@ -148,8 +153,8 @@ def format_conversations(
         encode = _tokenizer(content).encode_batch
         count = lambda texts: [len(e.ids) for e in encode(texts, add_special_tokens=False)]
 
-        def flush() -> pa.RecordBatch:
-            made = pa.RecordBatch.from_pylist(list(open_.windows()), _WINDOW)
+        def flush(complete: bool = True) -> pa.RecordBatch:
+            made = pa.RecordBatch.from_pylist(list(open_.windows(complete)), _WINDOW)
             ids = pa.array([current] * made.num_rows, kind)
             return pa.RecordBatch.from_arrays([ids, *made.columns], ["conv_id", *made.schema.names])
 
@@ -162,7 +167,7 @@ def format_conversations(
                         yield flush()
                     open_, current = _Conversation(count, budget, history), conv
                 elif open_.full():
-                    yield flush()
+                    yield flush(complete=False)
                 open_.add(role, text)
         if open_ is not None:
             yield flush()

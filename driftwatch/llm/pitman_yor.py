@@ -6,6 +6,8 @@ preceding word, so short words have a restaurant of their own and rare ones
 share it with words that end alike.  Seats are sampled sweep by sweep: every
 dish is cleared and its customers are seated again given all other tables.
 The tables are kept with the counts, so every sweep goes on from the last one.
+Every sweep leaves one sample.  A word's probability is its mean over the samples,
+each taken with its own totals, so the probabilities of a context add up to one.
 
 Words are dealt to buckets by hash.  One bucket holds all counts of its words,
 and only totals per context, a table of fixed size, are shared.  The few words
@@ -32,6 +34,8 @@ ENDING_BYTES = 3
 # A word with at least this share of all tokens is scored where it is read: at most as many words.
 FREQUENT = 2048
 FLUSH_TOKENS = 1 << 22
+# How often everyone is seated anew between two samples.
+RESEATINGS = 3
 # Text whose tokens one bucket looks up; more text gets more buckets.
 BUCKET_BYTES = 128 << 20
 _END = b"\n"  # white space, so no word equals it
@@ -160,18 +164,18 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Bucket:
-    """The restaurants' dishes that one bucket holds, with their sampled tables; at first each dish has one."""
+    """The restaurants' dishes that one bucket holds, with the tables of one sample; at first each dish has one."""
 
-    def __init__(self, row: dict, totals: Totals | None):
+    def __init__(self, row: dict, totals: Totals | None, sample: int = -1):
         self.hashes, self.contexts, self.counts = (
             np.frombuffer(row[n], t) for n, t in (("hashes", np.int64), ("contexts", np.int16), ("counts", np.int64))
         )
         self.starts = np.flatnonzero(np.r_[True, self.hashes[1:] != self.hashes[:-1]])
         self.word = np.repeat(np.arange(len(self.starts)), np.diff(np.r_[self.starts, len(self.hashes)]))
         self.totals, self.tables, self.parent_tables = totals, np.ones(len(self.hashes)), np.ones(len(self.starts))
-        if row.get("tables") is not None:
-            self.tables[self.counts > 1] = np.frombuffer(row["tables"], np.int64)
-            self.parent_tables[self.parent_customers() > 1] = np.frombuffer(row["parent_tables"], np.int64)
+        if row.get("tables"):
+            self.tables[self.counts > 1] = np.frombuffer(row["tables"][sample], np.int64)
+            self.parent_tables[self.parent_customers() > 1] = np.frombuffer(row["parent_tables"][sample], np.int64)
 
     def seating(self) -> dict[str, bytes]:
         """The tables to go on from, without those of single customers, who always have one."""
@@ -193,23 +197,24 @@ class _Bucket:
 
 
 def _swept(pairs: DataFrame, totals: Totals, sweep: int, seed: int) -> DataFrame:
-    """``pairs`` with the tables after seating everyone twice more, starting from the tables they have."""
+    """``pairs`` with one more sample: the tables after seating everyone ``RESEATINGS`` times, starting from the last sample."""
     names = ["bucket", "hashes", "contexts", "counts", "tables", "parent_tables"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _rows(batches):
             row = batch.to_pylist()[0]
             bucket, rng = _Bucket(row, totals), np.random.default_rng([seed, row["bucket"], sweep])
-            for _ in range(2):
+            for _ in range(RESEATINGS):
                 bucket.sweep(rng)
             seating = bucket.seating()
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *[pa.array([seating[n]]) for n in names[4:]]], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *[pa.array([[*(row.get(n) or []), seating[n]]]) for n in names[4:]]], names)
 
-    return pairs.mapInArrow(run, "bucket int, " + ", ".join(f"{n} binary" for n in names[1:]))
+    kinds = ["int", *["binary"] * 3, *["array<binary>"] * 2]
+    return pairs.mapInArrow(run, ", ".join(f"{n} {kind}" for n, kind in zip(names, kinds)))
 
 
 def _totals(pairs: DataFrame, discount: float, strength: float) -> Totals:
-    """The totals over all buckets as they are seated."""
+    """The totals over all buckets in their last sample."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(4 + 2 * CONTEXTS)
@@ -230,21 +235,19 @@ def _totals(pairs: DataFrame, discount: float, strength: float) -> Totals:
     )
 
 
-def _predictions(pairs: DataFrame, totals: Totals, samples: int, seed: int) -> DataFrame:
-    """Per bucket: ``words``, their count and parent probability, and what seen pairs have beyond it, averaged over samples."""
+def _predictions(pairs: DataFrame, samples: list[Totals]) -> DataFrame:
+    """Per bucket: ``words``, their count and parent probability in each sample, and what seen pairs have beyond it on average."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _rows(batches):
             for row in batch.to_pylist():
-                bucket, rng = _Bucket(row, totals), np.random.default_rng([seed, row["bucket"], 1 << 20])
-                parent, seated = np.zeros(len(bucket.starts)), np.zeros(len(bucket.hashes))
-                bucket.sweep(rng)
-                for _ in range(samples):
-                    bucket.sweep(rng)
-                    parent += bucket.parent() / samples
-                    seated += bucket.tables / samples
-                own = (bucket.counts - totals.discount * seated) / (totals.strength + totals.customers[bucket.contexts])
-                columns = [bucket.hashes[bucket.starts], np.add.reduceat(bucket.counts, bucket.starts), parent,
+                parents, own = [], 0
+                for sample, totals in enumerate(samples):
+                    bucket = _Bucket(row, totals, sample)
+                    parents.append(bucket.parent().astype(np.float32))
+                    seated = totals.strength + totals.customers[bucket.contexts]
+                    own += (bucket.counts - totals.discount * bucket.tables) / seated / len(samples)
+                columns = [bucket.hashes[bucket.starts], np.add.reduceat(bucket.counts, bucket.starts), np.stack(parents, axis=1),
                            bucket.starts.astype(np.int64), bucket.contexts, own.astype(np.float32)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["bucket"]], pa.int32()), *[pa.array([c.tobytes()]) for c in columns]], ["bucket", *_MODEL]
@@ -253,26 +256,31 @@ def _predictions(pairs: DataFrame, totals: Totals, samples: int, seed: int) -> D
     return pairs.mapInArrow(run, "bucket int, " + ", ".join(f"{n} binary" for n in _MODEL))
 
 
-_MODEL = {"words": np.int64, "counts": np.int64, "parent": np.float64, "starts": np.int64, "contexts": np.int16, "own": np.float32}
+_MODEL = {"words": np.int64, "counts": np.int64, "parent": np.float32, "starts": np.int64, "contexts": np.int16, "own": np.float32}
 
 
 class Scorer:
     """Log probabilities of tokens whose words are all in one part of the model, or in none."""
 
-    def __init__(self, part: dict, totals: Totals):
-        self.totals, self._backoff, self._unknown = totals, totals.backoff(), totals.unknown()
+    def __init__(self, part: dict, samples: list[Totals]):
+        # One row per context and one column per sample.
+        self._backoff = np.stack([t.backoff() for t in samples], axis=1) / len(samples)
+        self._unknown = np.array([t.unknown() for t in samples])
         for name, kind in _MODEL.items():
             setattr(self, name, np.frombuffer(part[name], kind))
+        self.parent = self.parent.reshape(-1, len(samples))
         lengths = np.diff(np.r_[self.starts, len(self.contexts)])
         self._pairs = np.repeat(np.arange(len(self.words)), lengths) * CONTEXTS + self.contexts
 
     def score(self, hashes: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each token and the count of its word in the training text."""
         if not len(self.words):
-            return np.log10(self._backoff[contexts] * self._unknown), np.zeros(len(hashes), np.int64)
+            return np.log10(self._backoff[contexts] @ self._unknown), np.zeros(len(hashes), np.int64)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[at] == hashes
-        chance = self._backoff[contexts] * np.where(known, self.parent[at], self._unknown)
+        chance = np.zeros(len(hashes))
+        for backoff, parent, unknown in zip(self._backoff.T, self.parent.T, self._unknown):
+            chance += backoff[contexts] * np.where(known, parent[at], unknown)
         pair = at * CONTEXTS + contexts
         near = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
         seen = known & (self._pairs[near] == pair)
@@ -286,19 +294,20 @@ def _frequent(model: DataFrame, least: float) -> dict:
         for batch in batches:
             for row in batch.to_pylist():
                 part = {n: np.frombuffer(row[n], k) for n, k in _MODEL.items()}
+                parent = part["parent"].reshape(len(part["words"]), -1)
                 ends = np.r_[part["starts"][1:], len(part["contexts"])]
                 for i in np.flatnonzero(part["counts"] >= least):
                     span = slice(part["starts"][i], ends[i])
                     yield pa.RecordBatch.from_pydict({
-                        "word": [part["words"][i]], "count": [part["counts"][i]], "parent": [part["parent"][i]],
+                        "word": [part["words"][i]], "count": [part["counts"][i]], "parent": [parent[i].tobytes()],
                         "contexts": [part["contexts"][span].tobytes()], "own": [part["own"][span].tobytes()],
                     })
 
-    rows = sorted(model.mapInArrow(pick, "word long, count long, parent double, contexts binary, own binary").collect())
+    rows = sorted(model.mapInArrow(pick, "word long, count long, parent binary, contexts binary, own binary").collect())
     lengths = [len(r.contexts) // 2 for r in rows]
     return {
         "words": np.array([r.word for r in rows], np.int64).tobytes(), "counts": np.array([r["count"] for r in rows], np.int64).tobytes(),
-        "parent": np.array([r.parent for r in rows], np.float64).tobytes(),
+        "parent": b"".join(bytes(r.parent) for r in rows),
         "starts": (np.cumsum([0, *lengths])[:-1]).astype(np.int64).tobytes(),
         "contexts": b"".join(bytes(r.contexts) for r in rows), "own": b"".join(bytes(r.own) for r in rows),
     }
@@ -310,7 +319,7 @@ def _sums(documents: np.ndarray, score: np.ndarray, count: np.ndarray, size: int
 
 
 def score_documents(
-    docs: DataFrame, training: DataFrame, discount: float = 0.75, strength: float = 1.0, sweeps: int = 2, samples: int = 4,
+    docs: DataFrame, training: DataFrame, discount: float = 0.75, strength: float = 1.0, samples: int = 2,
     seed: int = 7, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Fit the model on the texts of ``training`` and score every whole text of ``docs``.
@@ -326,18 +335,19 @@ def score_documents(
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // BUCKET_BYTES))
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     pairs = work.store(count_pairs(training.select(text), buckets), "pairs")
-    totals = _totals(pairs, discount, strength)
-    for sweep in range(1, sweeps + 1):
+    totals, sampled = _totals(pairs, discount, strength), []
+    for sweep in range(1, samples + 1):
         pairs = work.store(_swept(pairs, totals, sweep, seed), f"pairs-{sweep}")
         totals = _totals(pairs, discount, strength)
-    model = work.store(_predictions(pairs, totals, samples, seed), "model")
+        sampled.append(totals)
+    model = work.store(_predictions(pairs, sampled), "model")
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(model, max(1, totals.tokens / FREQUENT)))
 
     key = F.xxhash64(F.col(id_column), text_key(F.col(text_column)))
     packet = ["bucket", "hashes", "contexts", "owners", "documents", "sums"]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, turn = Scorer(frequent.value, totals), 0
+        scorer, turn = Scorer(frequent.value, sampled), 0
         for rows, (hashes, contexts, lengths) in _stretches(batches, 1):
             keys, owner = rows.column(0).to_numpy(), np.repeat(np.arange(len(lengths)), lengths)
             at = np.minimum(np.searchsorted(scorer.words, hashes), max(0, len(scorer.words) - 1))
@@ -357,7 +367,7 @@ def score_documents(
 
     def look_up(packets: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         empty = {name: b"" for name in _MODEL}
-        scorer, keys, sums = Scorer(part.iloc[0].to_dict() if len(part) else empty, totals), [], []
+        scorer, keys, sums = Scorer(part.iloc[0].to_dict() if len(part) else empty, sampled), [], []
         for row in packets.itertuples():
             documents = np.frombuffer(row.documents, np.int64)
             keys.append(documents)

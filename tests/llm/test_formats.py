@@ -82,18 +82,24 @@ def test_conversations_round_trip(spark):
     assert read_conversations(format_conversations(data.limit(0), _tokenizer("byte_bpe_50k.json"))).count() == 0
 
 
-def test_long_conversations_are_formatted_in_blocks(monkeypatch):
-    monkeypatch.setattr(chat_format, "BLOCK_TURNS", 7)
-    open_ = chat_format._Conversation(lambda texts: [5] * len(texts), budget=30, history=10)
-    turns, windows = [("system", "s")] + [("user", str(i)) for i in range(40)], []
+def _in_blocks(turns, block_chars, monkeypatch):
+    monkeypatch.setattr(chat_format, "BLOCK_CHARS", block_chars)
+    open_, windows = chat_format._Conversation(lambda texts: [len(t) // 5 for t in texts], budget=30, history=10), []
     for turn in turns:
         if open_.full():
-            windows += open_.windows()
+            windows += open_.windows(complete=False)
         open_.add(*turn)
-    windows += open_.windows()
-    assert [t for w in windows for t in parse_window(w["text"])[w["n_repeated"] :]] == turns
-    assert all(parse_window(w["text"])[0] == ("system", "s") and w["n_tokens"] <= 30 for w in windows)
-    assert all(w["n_repeated"] == 3 for w in windows[1:])
+    return windows + list(open_.windows(complete=True))
+
+
+def test_windows_do_not_depend_on_the_block_size(monkeypatch):
+    # Invented turns, some of which exceed a window's budget alone.
+    said = [("user", str(i) * (1 + 90 * (i % 9 == 4))) for i in range(60)]
+    for turns in ([("system", "s"), *said], said, [("system", "s")], said[:1]):
+        whole = _in_blocks(turns, 1 << 22, monkeypatch)
+        assert [t for w in whole for t in parse_window(w["text"])[w["n_repeated"] :]] == turns
+        for block_chars in (1, 7, 40, 300):
+            assert _in_blocks(turns, block_chars, monkeypatch) == whole
 
 
 def test_windows_share_limited_history():

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from driftwatch.llm.pitman_yor import CONTEXTS, Totals, _Bucket, _swept, _totals, count_pairs, seat, score_documents, tokenise
+from driftwatch.llm.pitman_yor import RESEATINGS, Scorer, _Bucket, _predictions, _swept, _totals, count_pairs, score_documents, seat
 
 
 def _words(text):
@@ -33,25 +33,22 @@ def test_baseline_matches_plain_python(spark):
     assert len(unlearned) == len(rows) and all(r.n_known == 0 and math.isfinite(r.score) for r in unlearned)
 
 
-def test_probabilities_of_a_context_add_up_to_one():
-    hashes, contexts, _ = tokenise([b"a b a c a b d", b"a b", b"c a b"] * 5)
-    pairs = Counter(zip(hashes.tolist(), contexts.tolist()))
-    keys = sorted(pairs)
-    row = {"hashes": np.array([k[0] for k in keys], np.int64).tobytes(), "contexts": np.array([k[1] for k in keys], np.int16).tobytes(),
-           "counts": np.array([pairs[k] for k in keys], np.int64).tobytes()}
-    customers = np.bincount(contexts, minlength=CONTEXTS).astype(float)
-    words = len({k[0] for k in keys})
-    bucket = _Bucket(row, Totals(len(hashes), words, customers, np.ones(CONTEXTS), 1.0, 1.0, 0.5, 1.0))
-    bucket.sweep(np.random.default_rng(1))
-    tables = np.bincount(bucket.contexts, bucket.tables, CONTEXTS)
-    totals = Totals(len(hashes), words, customers, tables, bucket.tables.sum(), bucket.parent_tables.sum(), 0.5, 1.0)
-    bucket.totals = totals
-    parent = bucket.parent()
-    assert math.isclose(parent.sum() + totals.unknown(), 1)
-    for context in set(contexts.tolist()):
-        mine = bucket.contexts == context
-        own = (bucket.counts[mine] - 0.5 * bucket.tables[mine]).sum() / (1 + customers[context])
-        assert math.isclose(own + totals.backoff()[context], 1)
+def test_probabilities_of_a_context_add_up_to_one(spark, tmp_path):
+    text = "a b a c a b d\n" * 5 + "a b " * 30 + "c a b"
+    pairs, samples = count_pairs(spark.createDataFrame([(text,), ("d d a",)], "text string"), 1), []
+    totals = _totals(pairs, 0.5, 1.0)
+    for sweep in range(3):
+        _swept(pairs, totals, sweep, 7).write.parquet(f"{tmp_path}/{sweep}")
+        pairs = spark.read.parquet(f"{tmp_path}/{sweep}")
+        totals = _totals(pairs, 0.5, 1.0)
+        samples.append(totals)
+    assert len({t.parent_customers for t in samples}) > 1
+    scorer = Scorer(_predictions(pairs, samples).first().asDict(), samples)
+    # All known words and one that stands for the unknown ones, after seen contexts and after an unseen one.
+    words = np.append(scorer.words, scorer.words.max() - 1)
+    for context in {*scorer.contexts.tolist(), int(np.argmin(totals.customers))}:
+        log_chance, counts = scorer.score(words, np.full(len(words), context, np.int16))
+        assert counts[-1] == 0 and math.isclose((10**log_chance).sum(), 1, rel_tol=1e-5)
 
 
 def test_tables_follow_the_restaurant():
@@ -74,22 +71,24 @@ def test_tables_follow_the_restaurant():
     assert np.array_equal(seat(np.array([3, 1, 9]), np.zeros(3), 0.5, rng), np.ones(3))
 
 
-def test_a_sweep_goes_on_from_the_last_seating(spark):
+def test_a_sweep_goes_on_from_the_last_seating(spark, tmp_path):
     texts = spark.createDataFrame([("a b a c a b d " * 40,), ("c a b " * 30,)], "text string")
     pairs = count_pairs(texts, 2)
     first = _totals(pairs, 0.5, 1.0)
-    swept = _swept(pairs, first, 1, 7).localCheckpoint()
+    _swept(pairs, first, 1, 7).write.parquet(f"{tmp_path}/swept")
+    swept = spark.read.parquet(f"{tmp_path}/swept")
     rows = {r.bucket: r.asDict() for r in swept.collect()}
     after = _totals(swept, 0.5, 1.0)
     assert after.tokens == first.tokens and after.parent_customers > first.parent_customers
     assert after.parent_customers == sum(_Bucket(row, after).tables.sum() for row in rows.values())
-    # The second sweep of a bucket equals two more seatings of the tables that the first one left.
+    # The second sweep of a bucket goes on from the tables that the first one left.
     for row in _swept(swept, after, 2, 7).collect():
         bucket, rng = _Bucket(rows[row.bucket], after), np.random.default_rng([7, row.bucket, 2])
-        assert bucket.seating() == {n: rows[row.bucket][n] for n in ("tables", "parent_tables")}
-        for _ in range(2):
+        assert bucket.seating() == {n: rows[row.bucket][n][-1] for n in ("tables", "parent_tables")}
+        for _ in range(RESEATINGS):
             bucket.sweep(rng)
-        assert bucket.seating() == {"tables": row.tables, "parent_tables": row.parent_tables}
+        assert [*rows[row.bucket]["tables"], bucket.seating()["tables"]] == row.tables
+        assert bucket.seating()["parent_tables"] == row.parent_tables[-1]
 
 
 def test_held_out_text_is_more_likely_than_under_the_baseline(spark, data_root):
