@@ -16,7 +16,7 @@ import functools
 import json
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from driftwatch.llm.workspace import Workspace, text_key
 
 CHUNK_CHARS = 1 << 16
+# So many neighbouring chunks are joined by one task.
+BLOCK_CHUNKS = 64
 SPACE_MARK = "▁"
 _CACHED_WORDS = 1 << 20
 # A word with the marks before it; no piece continues from a word into a mark.
@@ -148,20 +150,34 @@ def transfer(pieces: Pieces, text: str, begin: int) -> dict:
     return {"entries": entries, "exits": exits}
 
 
-def boundary_states(matrices: list[dict]) -> list[tuple[State, State]]:
-    """The state before and the last state within each chunk on the one path that encodes the document."""
-    possible, reached = {(0, "")}, []
-    for matrix in matrices:
-        live = sum(1 << i for i, state in enumerate(matrix["entries"]) if tuple(state) in possible)
-        steps = {(back, piece): bits & live for back, piece, bits in matrix["exits"] if bits & live}
-        reached.append(steps)
-        possible = set(steps)
-    path, state = [], next(s for s in possible if s[0] == 0)
-    for matrix, steps in zip(reversed(matrices), reversed(reached)):
-        before = tuple(matrix["entries"][steps[state].bit_length() - 1])
-        path.append((before, state))
-        state = before
-    return path[::-1]
+def compose(first: dict, second: dict) -> dict:
+    """The matrix of two neighbouring stretches as one; the order in which stretches are joined makes no difference."""
+    reached = {(back, piece): bits for back, piece, bits in first["exits"]}
+    through = [reached.get(tuple(state), 0) for state in second["entries"]]
+    exits = []
+    for back, piece, bits in second["exits"]:
+        led = functools.reduce(int.__or__, (earlier for i, earlier in enumerate(through) if bits >> i & 1), 0)
+        if led:
+            exits.append((back, piece, led))
+    return {"entries": first["entries"], "exits": exits}
+
+
+def boundary_states(matrices: list[dict], before: State = (0, ""), last: State | None = None) -> list[tuple[State, State]]:
+    """The state before and the last state within each stretch, on the one path between the two given states.
+
+    Without ``last`` the path ends where the text does.
+    """
+    joined = list(accumulate(matrices, compose))
+    start = 1 << [tuple(state) for state in matrices[0]["entries"]].index(before)
+    state = last or next((back, piece) for back, piece, bits in joined[-1]["exits"] if back == 0 and bits & start)
+    path = []
+    for matrix, earlier in zip(matrices[:0:-1], joined[-2::-1]):
+        live = {(back, piece) for back, piece, bits in earlier["exits"] if bits & start}
+        bits = next(bits for back, piece, bits in matrix["exits"] if (back, piece) == state)
+        middle = next(tuple(entry) for i, entry in enumerate(matrix["entries"]) if bits >> i & 1 and tuple(entry) in live)
+        path.append((middle, state))
+        state = middle
+    return [(before, state), *reversed(path)]
 
 
 def trace(pieces: Pieces, text: str, begin: int, before: State, last: State) -> bytes:
@@ -236,9 +252,19 @@ def encode_texts(
             found = [json.dumps(transfer(pieces, t, b)) for b, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], ["row_no", "chunk", "matrix"])
 
-    def combine(group: pd.DataFrame) -> pd.DataFrame:
+    def join_block(group: pd.DataFrame) -> pd.DataFrame:
+        joined = functools.reduce(compose, map(json.loads, group.sort_values("chunk")["matrix"]))
+        return group[["row_no", "block"]].head(1).assign(matrix=json.dumps(joined))
+
+    def block_ends(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("block")
+        ends = boundary_states([json.loads(m) for m in group["matrix"]])
+        return group[["row_no", "block"]].assign(ends=[json.dumps(e) for e in ends])
+
+    def chunk_ends(group: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("chunk")
-        states = boundary_states([json.loads(m) for m in group["matrix"]])
+        before, last = map(tuple, json.loads(ends["ends"].iloc[0]))
+        states = boundary_states([json.loads(m) for m in group["matrix"]], before, last)
         return group[["row_no", "chunk"]].assign(states=[json.dumps(s) for s in states])
 
     def trace_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +281,13 @@ def encode_texts(
     chunks = giants.select("row_no", "text").mapInArrow(cut, "row_no long, chunk int, begin int, text string")
     chunks = work.store(chunks.repartition("row_no", "chunk"), "chunks")
     states = chunks.repartition("row_no", "chunk").mapInArrow(matrices, "row_no long, chunk int, matrix string")
-    states = states.groupBy("row_no").applyInPandas(combine, "row_no long, chunk int, states string")
+    # Blocks of chunks are joined in parallel, then the blocks of each document; the way back is parallel again.
+    states = work.store(states.withColumn("block", F.expr(f"chunk div {BLOCK_CHUNKS}")), "matrices")
+    blocks = states.groupBy("row_no", "block").applyInPandas(join_block, "row_no long, block long, matrix string")
+    ends = blocks.groupBy("row_no").applyInPandas(block_ends, "row_no long, block long, ends string")
+    states = states.groupBy("row_no", "block").cogroup(ends.groupBy("row_no", "block")).applyInPandas(
+        chunk_ends, "row_no long, chunk int, states string"
+    )
     traced = chunks.join(states, ["row_no", "chunk"]).select("row_no", "chunk", "begin", "text", "states")
     parts = traced.mapInArrow(trace_back, "row_no long, chunk int, ids array<int>")
     parts = parts.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
