@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.operators import audit as audit_ops
+from driftwatch.operators import clocks
 from driftwatch.operators import features as feature_ops
 from driftwatch.operators import files as file_ops
 from driftwatch.operators import prediction_reports as reports
@@ -54,6 +55,12 @@ def header_layouts(spark, folder):
     return file_ops.header_layouts(t.files, t.lines)
 
 
+def logger_clock_check(spark, folder):
+    """Loggers whose clock or time zone is wrong, by their hourly temperatures."""
+    t = _tables(spark, folder)
+    return clocks.clock_check(clocks.hourly_temperatures(file_ops.file_catalog(t.files), t.lines))
+
+
 def probe_order(spark, folder):
     return file_ops.probe_order(_tables(spark, folder).files)
 

@@ -133,12 +133,17 @@ class ProfileData:
         return files.select("campaign", "path", "source_file", "site_id").join(self.file_days, "path")
 
     @cached_property
-    def unlabelled_rows(self) -> DataFrame:
-        """Every day with statistics of the sensor files that contributed no training row."""
-        files = self.catalog.where(F.col("role") == SENSOR_ROLE).join(self.training_rows, "path", "left_anti")
+    def sensor_days(self) -> DataFrame:
+        """Every day with statistics of every sensor file."""
+        files = self.catalog.where(F.col("role") == SENSOR_ROLE)
         days = self.daily_stats.select("path", F.col(self.profile.day_column).alias("date")).distinct()
         return files.select("campaign", "path", "source_file", "site_id").join(days, "path")
 
+    @cached_property
+    def unlabelled_rows(self) -> DataFrame:
+        """Every day with statistics of the sensor files that contributed no training row."""
+        return self.sensor_days.join(self.training_rows, "path", "left_anti")
+
     # -- model inputs -------------------------------------------------------
     def _with_features(self, rows: DataFrame, key: str) -> DataFrame:
         feats = self.features_long.select("path", "date", "feature", "value")

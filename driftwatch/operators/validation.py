@@ -137,10 +137,24 @@ def with_row_details(predictions: DataFrame, rows: DataFrame) -> DataFrame:
     return predictions.join(rows, ["campaign", "row_key"]).select(*VALIDATION_COLUMNS, "fold")
 
 
+def training_rows_elsewhere(rows: DataFrame, features: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """For each of ``campaigns``, the packed training rows of all other campaigns, under its name."""
+    targets = campaigns.select(F.col("campaign").alias("target")).distinct()
+    others = _training_rows(rows, features).join(targets, F.col("campaign") != F.col("target"))
+    return others.select(F.col("target").alias("campaign"), "row_key", "label", "names", "values")
+
+
 def fit_models(
     rows: DataFrame, features: DataFrame, params: ForestParams = ForestParams(), trees_per_block: int = TREES_PER_BLOCK
 ) -> DataFrame:
-    """One packed forest per campaign, fitted on all its training rows, in rows of ``trees_per_block`` trees.
+    """One packed forest per campaign, fitted on all its training rows; see ``fit_packed_rows``."""
+    return fit_packed_rows(_training_rows(rows, features), params, trees_per_block)
+
+
+def fit_packed_rows(
+    rows: DataFrame, params: ForestParams = ForestParams(), trees_per_block: int = TREES_PER_BLOCK
+) -> DataFrame:
+    """One packed forest per campaign, fitted on ``rows`` with packed features, in rows of ``trees_per_block`` trees.
 
     Columns: ``campaign``, ``block``, ``n_trees`` and ``model``.  Each block is
     grown by a task of its own; the trees are the same for every block size.
@@ -156,7 +170,7 @@ def fit_models(
         return pd.DataFrame({"campaign": pdf["campaign"][:1], "block": block, "n_trees": len(trees), "model": [pack_model(forest, inputs)]})
 
     blocks = F.explode(F.sequence(F.lit(0), F.lit((n_trees - 1) // trees_per_block))).alias("block")
-    return _spread(_training_rows(rows, features).select("*", blocks), "campaign", "block").applyInPandas(fit_block, MODEL_SCHEMA)
+    return _spread(rows.select("*", blocks), "campaign", "block").applyInPandas(fit_block, MODEL_SCHEMA)
 
 
 def score_days(

@@ -23,6 +23,8 @@ AUX_SITE_ID = 9999
 AUX_SOURCE = "2024_reference"
 # Base name of a campaign's auxiliary reference logger file.
 AUX_FILE_NAME = "2024.csv"
+# Temperatures below this can't be real.
+ABSOLUTE_ZERO_C = -273.15
 # Centimetres per inch, for hand-entered reference depths.
 CM_PER_INCH = 2.54
 # Leave-one-out validation needs at least this many training rows.
