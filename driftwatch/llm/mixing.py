@@ -212,10 +212,11 @@ def mix_sources(
     )
     # A pass over the rest that ends before this document leaves out its last copy.
     whole = F.slice(copies, F.lit(1), F.col("passes").cast("int"))
-    return rows.select(
-        "doc_id", "row_key", "size", "source_size", "target",
-        (F.col("passes") * F.col("size") + F.col("part")).alias("taken"),
-        F.when((left > 0) & ((F.col("part") > 0) | (F.col("size") == 0)), copies).otherwise(whole).alias("copies"),
+    drawn = F.when((left > 0) & ((F.col("part") > 0) | (F.col("size") == 0)), copies).otherwise(whole)
+    # A document counts for what the shards draw of it.
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, copy: total + copy["words"])
+    return rows.withColumn("copies", drawn).select(
+        "doc_id", "row_key", "size", "source_size", "target", taken.alias("taken"), "copies"
     )
 
 
