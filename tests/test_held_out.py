@@ -66,3 +66,10 @@ def test_rows_without_features_get_a_mean(spark):
     rows = _rows(spark, [5, 5, 5, 5, 5, 5])
     found = val.leave_one_out_predictions(rows, _features(spark, 6).where("false")).collect()
     assert [r.cv_predicted_cm for r in found] == [5.0] * 6
+
+
+def test_plot_table_fits_the_forests_once(spark):
+    rows = _rows(spark, [0, 10, 20, 35, 12, 7])
+    predictions = val.with_row_details(val.leave_one_out_predictions(rows, _features(spark, 6)), rows)
+    plan = val.predicted_vs_actual(predictions)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("fit_block") == 1
