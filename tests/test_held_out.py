@@ -1,10 +1,11 @@
 """Held-out predictions against forests grown whole, one per fold."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from driftwatch.operators import validation as val
-from driftwatch.operators.held_out import HeldOutTrees, leave_one_out_totals
+from driftwatch.operators.held_out import HeldOutTrees, leave_one_out_totals, predict_fold
 from tests.test_model import _features, _plain_tree, _rows
 
 
@@ -40,6 +41,18 @@ def test_left_out_rows_match_trees_grown_whole():
     assert np.allclose(leave_one_out_totals(values, y, n_trees, 4, 7), expected)
 
 
+def test_held_out_fold_matches_trees_grown_whole():
+    values, y = _gappy()
+    held = np.arange(len(y)) % 8 == 1
+    rows, train = np.flatnonzero(held), np.flatnonzero(~held)
+    draws = np.random.default_rng(5).integers(0, len(train), size=(10, len(train)))
+    found = predict_fold(values, y, held, 10, 4, 5)
+    for place in range(len(rows)):
+        order = np.roll(rows, -place)
+        expected = np.mean([_whole_tree_prediction(values, y, train[draw], order, 4) for draw in draws])
+        assert found[place] == pytest.approx(expected)
+
+
 def test_left_out_rows_share_trees(monkeypatch):
     grown, add_up = [], HeldOutTrees.add_up
     monkeypatch.setattr(HeldOutTrees, "add_up", lambda self, samples, *rest: (grown.append(len(samples)), add_up(self, samples, *rest)))
