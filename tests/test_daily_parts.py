@@ -4,7 +4,7 @@ import pyarrow as pa
 
 from driftwatch.operators.daily_parts import daily_parts
 from driftwatch.operators.files import file_catalog
-from driftwatch.operators.readings import daily_summary
+from driftwatch.operators.readings import daily_summary, reading_quarantine
 from tests.builders import build_tables
 
 DAY = dt.date(2025, 1, 5)
@@ -47,3 +47,13 @@ def test_lines_are_added_up_before_the_shuffle(spark):
     t = _tables(spark)
     plan = _plan(daily_summary(file_catalog(t.files), t.lines))
     assert "MapInArrow" in plan and "cells" not in plan[:plan.index("MapInArrow")]
+
+
+def test_quarantine_reads_lines_once(spark):
+    t = _tables(spark)
+    quarantined = reading_quarantine(t.files, t.lines)
+    # The listing and the lines.
+    assert _plan(quarantined).count("Scan ExistingRDD") == 2
+    assert sorted(tuple(r)[2:] for r in quarantined.collect()) == [
+        (1, "1 m", "ERR", "bad_probe_value"), (2, "2 m", "OVR", "bad_probe_value"), (2, "timestamp", "junk", "bad_timestamp"),
+    ]
