@@ -1,10 +1,14 @@
 import datetime as dt
 
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from driftwatch.functions.parsing import cell_numbers, is_bad_cell, local_times, number_or_nan, to_local
 from driftwatch.operators.daily_parts import daily_parts
 from driftwatch.operators.files import file_catalog
 from driftwatch.operators.readings import daily_summary, reading_quarantine
+from driftwatch.profiles import LOCAL_ZONE
 from tests.builders import build_tables
 
 DAY = dt.date(2025, 1, 5)
@@ -57,3 +61,26 @@ def test_quarantine_reads_lines_once(spark):
     assert sorted(tuple(r)[2:] for r in quarantined.collect()) == [
         (1, "1 m", "ERR", "bad_probe_value"), (2, "2 m", "OVR", "bad_probe_value"), (2, "timestamp", "junk", "bad_timestamp"),
     ]
+
+
+def test_tasks_read_cells_and_times_as_spark_does(spark):
+    texts = ["1", "+2.50", "-0.1e2", "1e400", "1.", ".5", " 1", "1\n", "ERR", "٣", "NaN", "NULL", "", None]
+    numbers, bad = cell_numbers(pa.array(texts))
+    read = spark.createDataFrame([(t,) for t in texts], "c string").select(number_or_nan(F.col("c")), is_bad_cell(F.col("c"))).collect()
+    assert [None if np.isnan(x) and not b else str(x) for x, b in zip(numbers, bad)] == [None if x is None else str(x) for x, _ in read]
+    assert bad.tolist() == [b for _, b in read]
+
+    # Around both changes to and from daylight-saving time, before time zones, and far ahead.
+    times = [
+        "2024-11-03 09:59:59", "2024-11-03 10:00:00", "2025-03-09 10:59:59", "2025-03-09 11:00:00.5", "2060-07-01 00:00:00",
+        "1967-04-01 12:00:00", "1900-08-20 21:59:35", "1900-08-20 21:59:36", "0001-03-01 00:00:00", None,
+    ]
+    utc = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    local = local_times(np.array([t or "NaT" for t in times], dtype="datetime64[us]"), LOCAL_ZONE)
+    assert local.tolist() == [r[0] for r in utc.select(to_local(F.col("t"), LOCAL_ZONE)).collect()]
+
+
+def test_timestamps_are_parsed_once(spark):
+    t = _tables(spark)
+    plan = _plan(daily_summary(file_catalog(t.files), t.lines))
+    assert plan.count("as timestamp_ntz)") == 1 and "convert_timezone" not in plan
