@@ -30,10 +30,89 @@ def medians_without_each_row(values: np.ndarray) -> np.ndarray:
     return np.where(others > 0, (middle[0] + middle[1]) / 2.0, 0.0)
 
 
-def _starts(changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs start and how long they are, given whether each place differs from the one before."""
-    first = np.flatnonzero(changes)
-    return first, np.diff(np.append(first, len(changes)))
+class _Groups:
+    """The drawn rows of every (node, feature), by value, and the scores of the splits between them.
+
+    Rows with a gap stay together, so a split has them all on its left or all on its right.
+    """
+
+    def __init__(self, trees: HeldOutTrees, node, item, weight, label, gaps, gap_labels, totals, total_labels):
+        self.trees, self.item, self.x = trees, item, trees.x.take(item)
+        n_feat = trees.values.shape[1]
+        key = node * n_feat + trees.feature.take(item)
+        new = np.diff(key, prepend=-1) != 0
+        self.first = np.flatnonzero(new)
+        self.length = np.diff(np.append(self.first, len(key)))
+        self.key = key.take(self.first)
+        self.feature = self.key % n_feat
+        self.gap, gap_label = gaps.take(self.key), gap_labels.take(self.key)
+        node = self.key // n_feat
+        total, total_label = totals.take(node), total_labels.take(node)
+
+        left, left_label = np.cumsum(weight), np.cumsum(label)
+        left -= np.repeat(left.take(self.first) - weight.take(self.first), self.length)
+        left_label -= np.repeat(left_label.take(self.first) - label.take(self.first), self.length)
+        apart = np.zeros(len(key), dtype=bool)
+        np.greater(self.x[1:], self.x[:-1] + FEATURE_TOLERANCE, out=apart[:-1])
+        apart[:-1] &= ~new[1:]
+        every, every_label = np.repeat(total, self.length), np.repeat(total_label, self.length)
+        # Splits after each row, first with the gaps on the right, then on the left.
+        self.gaps_right = self._score(left, left_label, every, every_label)
+        left += np.repeat(self.gap, self.length)
+        left_label += np.repeat(gap_label, self.length)
+        self.gaps_left = self._score(left, left_label, every, every_label)
+        self.gaps_alone = self._score(self.gap, gap_label, total, total_label)
+        self.right_apart, self.left_apart = (np.where(apart, v, -np.inf) for v in (self.gaps_right, self.gaps_left))
+
+    @staticmethod
+    def _score(left, left_label, total, total_label):
+        right, right_label = total - left, total_label - left_label
+        with np.errstate(invalid="ignore", divide="ignore"):
+            return left_label * left_label / left + right_label * right_label / right
+
+    def _beside_gaps(self, median: np.ndarray, group: np.ndarray, n_below: np.ndarray):
+        """Scores of the splits just below and just above the gaps, when they have these medians."""
+        first, length, gap = self.first[group], self.length[group], self.gap[group] > 0
+        before = np.maximum(first + n_below - 1, 0)
+        after = np.minimum(first + n_below, len(self.x) - 1)
+        below = gap & (n_below > 0) & (median > self.x.take(before) + FEATURE_TOLERANCE)
+        above = gap & (n_below < length) & (self.x.take(after) > median + FEATURE_TOLERANCE)
+        left = np.where(n_below > 0, self.gaps_left.take(before), self.gaps_alone[group])
+        return np.where(below, self.gaps_right.take(before), -np.inf), np.where(above, left, -np.inf)
+
+    def best_scores(self, k: int) -> np.ndarray:
+        """The score of every group's best split when its gaps have their feature's median number ``k``."""
+        below = self.trees.below[k].take(self.item)
+        score = np.where(below, self.right_apart, self.left_apart)
+        n_below = np.add.reduceat(below, self.first, dtype=np.int64)
+        between = (n_below > 0) & (self.gap > 0)
+        score[(self.first + n_below - 1)[between]] = -np.inf
+        beside = self._beside_gaps(self.trees.medians[k].take(self.feature), np.arange(len(self.first)), n_below)
+        return np.maximum(np.maximum.reduceat(score, self.first), np.maximum(*beside))
+
+    def cuts(self, k: np.ndarray, key: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """The lowest threshold with the ``best`` score in each group given by its key and median number."""
+        group = np.searchsorted(self.key, key)
+        length = self.length[group]
+        start = np.cumsum(length) - length
+        place = np.arange(length.sum()) + np.repeat(self.first[group] - start, length)
+        below = self.trees.below[np.repeat(k, length), self.item.take(place)]
+        n_below = np.add.reduceat(below, start, dtype=np.int64)
+        score = np.where(below, self.right_apart.take(place), self.left_apart.take(place))
+        between = (n_below > 0) & (self.gap[group] > 0)
+        score[(start + n_below - 1)[between]] = -np.inf
+        hit = np.minimum.reduceat(np.where(score == np.repeat(best, length), place, len(self.x)), start)
+        median = self.trees.medians[k, self.feature[group]]
+        under_gaps, over_gaps = self._beside_gaps(median, group, n_below)
+        middle = self.first[group] + n_below
+        low, high = (self.x.take(np.minimum(hit + i, len(self.x) - 1)) for i in (0, 1))
+        later = hit >= middle - 1
+        under = later & (under_gaps == best)
+        over = later & ~under & (over_gaps == best)
+        low = np.where(under, self.x.take(np.maximum(middle - 1, 0)), np.where(over, median, low))
+        high = np.where(under, median, np.where(over, self.x.take(np.minimum(middle, len(self.x) - 1)), high))
+        half = (low + high) / 2.0
+        return np.where(half == high, low, half)
 
 
 class HeldOutTrees:
@@ -47,52 +126,19 @@ class HeldOutTrees:
         self.missing, self.y = np.isnan(values), y
         self.inputs = np.where(self.missing, medians, values)
         n, n_feat = values.shape
-        # Leaving out one row gives a feature few different medians.  Each has a list of all
-        # values by feature and size, in which the rows with a gap are one value.
+        # Leaving out one row gives a feature few different medians, numbered here.
         self.fill = np.zeros((n, n_feat), dtype=np.int64)
         columns = [np.unique(medians[:, f], return_inverse=True) if self.missing[:, f].any() else (np.zeros(1), 0) for f in range(n_feat)]
         self.medians = np.zeros((max((len(m) for m, _ in columns), default=1), n_feat))
-        self.lists = []
         for f, (distinct, which) in enumerate(columns):
             self.medians[: len(distinct), f], self.fill[:, f] = distinct, which
-        for k, medians_k in enumerate(self.medians):
-            wanted = np.array([k < len(m) for m, _ in columns], dtype=bool)
-            feature, row = np.nonzero(~self.missing.T & wanted[:, None])
-            gaps = np.flatnonzero(self.missing.any(axis=0) & wanted)
-            x = np.concatenate([values[row, feature], medians_k[gaps]])
-            feature, row = np.concatenate([feature, gaps]), np.concatenate([row, n + gaps])
-            order = np.lexsort((x, feature))
-            self.lists.append((x[order], feature[order], row[order]))
-        self.trees_at_once = max(1, VALUES_AT_ONCE // max(1, int((~self.missing).sum())))
-
-    def _best_splits(self, entries, weight, label, total, total_label):
-        """Score and threshold of the best split of every (median, node, feature)."""
-        n_nodes, n_feat = len(total), self.values.shape[1]
-        score = np.full((len(self.lists), n_nodes * n_feat), -np.inf)
-        cut = np.zeros(score.shape)
-        for k, ((x, feature, _), (node, item, at)) in enumerate(zip(self.lists, entries)):
-            if not len(node):
-                continue
-            x, group = x.take(item), node * n_feat + feature.take(item)
-            new = np.diff(group, prepend=-1) != 0
-            first, length = _starts(new)
-            left, left_label = np.cumsum(weight.take(at)), np.cumsum(label.take(at))
-            place = np.flatnonzero((x[1:] > x[:-1] + FEATURE_TOLERANCE) & ~new[1:])
-            if not len(place):
-                continue
-            before = np.repeat(first, length).take(place) - 1
-            left, left_label = (np.where(before < 0, v.take(place), v.take(place) - v.take(before)) for v in (left, left_label))
-            group, node = group.take(place), node.take(place)
-            right, right_label = total.take(node) - left, total_label.take(node) - left_label
-            value = left_label * left_label / left + right_label * right_label / right
-            first, length = _starts(np.diff(group, prepend=-1) != 0)
-            best = np.maximum.reduceat(value, first)
-            hit = np.flatnonzero(value == np.repeat(best, length))
-            hit = hit[np.diff(group.take(hit), prepend=-1) != 0]
-            below, above = x.take(place.take(hit)), x.take(place.take(hit) + 1)
-            middle = (below + above) / 2.0
-            score[k, group.take(hit)], cut[k, group.take(hit)] = best, np.where(middle == above, below, middle)
-        return score.reshape(-1, n_nodes, n_feat), cut.reshape(-1, n_nodes, n_feat)
+        # All values by feature and size, and which of them are not above each median.
+        feature, row = np.nonzero(~self.missing.T)
+        order = np.lexsort((values[row, feature], feature))
+        self.feature, self.row = feature[order], row[order]
+        self.x = values[self.row, self.feature]
+        self.below = self.x <= self.medians[:, self.feature]
+        self.trees_at_once = max(1, VALUES_AT_ONCE // max(1, len(self.x)))
 
     def add_up(self, samples: np.ndarray, tree: np.ndarray, row: np.ndarray, total: np.ndarray) -> None:
         """Add to ``total`` what each ``tree`` predicts for a ``row`` that its sample misses.
@@ -107,10 +153,7 @@ class HeldOutTrees:
         # exact, so equal splits tie whatever the order of adding up.
         steps = np.rint(y * 2.0 ** (23 - np.ceil(np.log2(np.maximum(np.abs(y).max(axis=1), 1e-9))))[:, None])
         weights, tree_of, node = samples, np.arange(len(samples)), tree
-        entries = [
-            (np.repeat(tree_of, len(x)), np.tile(np.arange(len(x)), len(samples))) for x, _, _ in self.lists
-        ]
-        every = np.arange(n_feat)
+        at_node, item = np.repeat(tree_of, len(self.x)), np.tile(np.arange(len(self.x)), len(samples))
         for depth in range(self.max_depth + 1):
             drawn = weights.sum(axis=1)
             mean = (weights * y[tree_of]).sum(axis=1) / drawn
@@ -119,43 +162,44 @@ class HeldOutTrees:
             goes_on = np.zeros(len(node), dtype=bool)
             if depth < self.max_depth and splittable.any():
                 labels = weights * steps[tree_of]
-                # After the rows, the sums over the rows with a gap in each feature.
-                weight, label = (np.concatenate([v, v @ self.missing], axis=1) for v in (weights, labels))
-                weight[~splittable] = 0
-                kept = []
-                for (_, _, place), (at_node, item) in zip(self.lists, entries):
-                    at = at_node * (n + n_feat) + place.take(item)
-                    there = np.flatnonzero(weight.take(at))
-                    kept.append((at_node.take(there), item.take(there), at.take(there)))
-                score, cut = self._best_splits(kept, weight, label, drawn, labels.sum(axis=1))
-                fill = self.fill[row]
-                scores = score[fill, node[:, None], every]
+                at = at_node * n + self.row.take(item)
+                weight = np.where(splittable[:, None], weights, 0.0).take(at)
+                there = np.flatnonzero(weight)
+                at_node, item, weight = at_node.take(there), item.take(there), weight.take(there)
+            if depth < self.max_depth and splittable.any() and len(item):
+                gaps, gap_labels = weights @ self.missing, labels @ self.missing
+                groups = _Groups(
+                    self, at_node, item, weight, labels.take(at.take(there)), gaps, gap_labels, drawn, labels.sum(axis=1)
+                )
+                score = np.full((len(self.medians), len(weights) * n_feat), -np.inf)
+                for k in range(len(self.medians)):
+                    score[k, groups.key] = groups.best_scores(k)
+                scores = score.reshape(-1, len(weights), n_feat)[self.fill[row], node[:, None], np.arange(n_feat)]
                 feature = scores.argmax(axis=1)
-                goes_on = np.isfinite(scores[np.arange(len(node)), feature])
+                best = scores[np.arange(len(node)), feature]
+                goes_on = np.isfinite(best)
             np.add.at(total, row[~goes_on], (mean + centre[tree_of])[node[~goes_on]])
             if not goes_on.any():
                 return
-            row, node, feature = row[goes_on], node[goes_on], feature[goes_on]
+            row, node, feature, best = row[goes_on], node[goes_on], feature[goes_on], best[goes_on]
             median = self.fill[row, feature]
-            right = self.inputs[row, feature] > cut[median, node, feature]
+            split, one, which = np.unique((node * n_feat + feature) * len(self.medians) + median, return_index=True, return_inverse=True)
+            cut = groups.cuts(median[one], split // len(self.medians), best[one])
+            right = self.inputs[row, feature] > cut[which]
 
             # Held-out rows that leave the same sampled rows of a tree on their side stay together.
-            key = ((node * n_feat + feature) * len(self.lists) + median) * 2 + right
-            _, one, branch = np.unique(key, return_index=True, return_inverse=True)
+            _, one, branch = np.unique(which * 2 + right, return_index=True, return_inverse=True)
             parent, f, m = node[one], feature[one], median[one]
             x = np.where(self.missing.T[f], self.medians[m, f][:, None], self.values.T[f])
-            inside = ((x > cut[m, parent, f][:, None]) == right[one][:, None]) & (weights[parent] > 0)
+            inside = ((x > cut[which[one]][:, None]) == right[one][:, None]) & (weights[parent] > 0)
             names = np.concatenate([tree_of[parent].astype(np.int32)[:, None].view(np.uint8), np.packbits(inside, axis=1)], axis=1)
             names = np.ascontiguousarray(names).view(f"V{names.shape[1]}").ravel()
             _, one, same = np.unique(names, return_index=True, return_inverse=True)
             parent, node = parent[one], same[branch]
-            entries = []
-            for at_node, item, _ in kept:
-                start = np.searchsorted(at_node, parent)
-                length = np.searchsorted(at_node, parent, side="right") - start
-                child = np.repeat(np.arange(len(parent)), length)
-                offset = np.repeat(start - np.cumsum(length) + length, length)
-                entries.append((child, item.take(offset + np.arange(len(child)))))
+            start = np.searchsorted(at_node, parent)
+            length = np.searchsorted(at_node, parent, side="right") - start
+            at_node = np.repeat(np.arange(len(parent)), length)
+            item = item.take(np.arange(len(at_node)) + np.repeat(start - np.cumsum(length) + length, length))
             weights, tree_of = weights[parent] * inside[one], tree_of[parent]
 
 
@@ -191,7 +235,8 @@ def leave_one_out_totals(
     while n_used.min() < n_trees:
         samples = np.stack([np.bincount(rng.integers(0, n, size=n - 1), minlength=n) for _ in range(trees.trees_at_once)])
         missed = samples == 0
-        tree, row = np.nonzero(missed & (n_used + np.cumsum(missed, axis=0) <= n_trees))
-        trees.add_up(samples.astype(np.float64), tree, row, total)
+        needed = missed & (n_used + np.cumsum(missed, axis=0) <= n_trees)
+        grown = needed.any(axis=1)
+        trees.add_up(samples[grown].astype(np.float64), *np.nonzero(needed[grown]), total)
         n_used = np.minimum(n_used + missed.sum(axis=0), n_trees)
     return total

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwatch.operators import validation as val
-from driftwatch.operators.held_out import HeldOutTrees, leave_one_out_totals, predict_fold
+from driftwatch.operators.held_out import HeldOutTrees, leave_one_out_totals, medians_without_each_row, predict_fold
 from tests.test_model import _features, _plain_tree, _rows
 
 
@@ -63,6 +63,24 @@ def test_left_out_rows_share_trees(monkeypatch):
     assert sum(grown) < 150
 
 
+def test_only_trees_that_a_row_needs_are_grown(monkeypatch):
+    idle, add_up = [], HeldOutTrees.add_up
+
+    def watched(self, samples, tree, row, total):
+        idle.append(len(samples) - len(np.unique(tree)))
+        add_up(self, samples, tree, row, total)
+
+    monkeypatch.setattr(HeldOutTrees, "add_up", watched)
+    leave_one_out_totals(*_gappy(), 5, 3)
+    assert idle and sum(idle) == 0
+
+
+def test_known_values_are_searched_once_for_all_medians():
+    values, y = _gappy()
+    trees = HeldOutTrees(values, y, medians_without_each_row(values), 4)
+    assert len(trees.medians) > 2 and len(trees.x) == np.count_nonzero(~np.isnan(values))
+
+
 def test_leave_one_out_laws(spark):
     labels = [0, 10, 20, 35, 12, 7, 50, 3]
     rows, feats = _rows(spark, labels), _features(spark, len(labels))
