@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from driftwatch.functions.parsing import cell_numbers, is_bad_cell, local_times, number_or_nan, to_local
-from driftwatch.operators.daily_parts import daily_parts
+from driftwatch.operators.daily_parts import daily_parts, in_large_batches
 from driftwatch.operators.files import file_catalog
 from driftwatch.operators.readings import daily_summary, reading_quarantine
 from driftwatch.profiles import LOCAL_ZONE
@@ -53,6 +53,20 @@ def test_lines_are_added_up_before_the_shuffle(spark):
     assert "MapInArrow" in plan and "cells" not in plan[:plan.index("MapInArrow")]
 
 
+def test_lists_of_places_are_not_sent_with_every_line(spark):
+    t = _tables(spark)
+    plan = _plan(daily_summary(file_catalog(t.files), t.lines))
+    sent = plan[plan.index("MapInArrow"):].splitlines()[0]
+    assert "places" in sent and "lower_at" not in sent
+
+
+def test_lines_are_joined_to_large_batches():
+    batches = [_lines([["t", str(k)]] * 3, [DAY] * 3) for k in range(5)]
+    joined = list(in_large_batches(batches, 6))
+    assert [b.num_rows for b in joined] == [6, 6, 3]
+    assert [c for b in joined for c in b["cells"].to_pylist()] == [c for b in batches for c in b["cells"].to_pylist()]
+
+
 def test_quarantine_reads_lines_once(spark):
     t = _tables(spark)
     quarantined = reading_quarantine(t.files, t.lines)
